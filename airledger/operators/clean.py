@@ -61,14 +61,16 @@ def tokens_to_null(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataF
     return df.select(*[null_if_token(c).alias(c) if c in wanted else F.col(c) for c in df.columns])
 
 
-def classify(df: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
+def classify(df: DataFrame, rules: CleanRules = DEFAULT_RULES, fail_on_bad_value: bool = True) -> DataFrame:
     """Add ``is_complete``, ``parsed_value`` and ``is_clean`` to rows whose text
     columns have had their tokens nulled.
 
     ``is_clean`` raises the job's error for a complete row with a
     non-numeric value. Keeping the check, the completeness test and the
     sentinel and marker tests in one expression means the optimizer cannot
-    drop a marker row before its value has been checked.
+    drop a marker row before its value has been checked. With
+    ``fail_on_bad_value`` off, such a row is only marked not clean; callers
+    use that after removing whole failing files.
     """
     parsed = parse_number(decimal_comma(F.col("value")))
     complete = _complete(rules)
@@ -78,7 +80,10 @@ def classify(df: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
         .withColumn(
             "is_clean",
             F.when(~F.col("is_complete"), F.lit(False))
-            .when(F.col("parsed_value").isNull(), _value_error(F.col("value")))
+            .when(
+                F.col("parsed_value").isNull(),
+                _value_error(F.col("value")) if fail_on_bad_value else F.lit(False),
+            )
             .otherwise(
                 (F.col("parsed_value") != F.lit(rules.sentinel))
                 & ~F.col("substance").isin(*rules.markers)
@@ -92,6 +97,7 @@ def clean_rows(
     keys: tuple[str, ...] = ("source_file", "line_no"),
     extra: tuple[str, ...] = (),
     rules: CleanRules = DEFAULT_RULES,
+    fail_on_bad_value: bool = True,
 ) -> DataFrame:
     """Typed clean rows of a raw table.
 
@@ -106,7 +112,7 @@ def clean_rows(
     for name in rules.required:
         pushed = pushed.where(F.col(name).isNotNull())
     projected = tokens_to_null(pushed.select(*keys, *text_cols), text_cols)
-    checked = classify(projected, rules).where(F.col("is_clean"))
+    checked = classify(projected, rules, fail_on_bad_value).where(F.col("is_clean"))
     value = F.col("parsed_value")
     return checked.select(
         *keys,

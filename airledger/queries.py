@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import clean as cleaning
-from airledger.operators import enrich, reports, star
+from airledger.operators import clusters, enrich, quality, reports, star, stats, trends, versions
 from airledger.operators import selection as sel_ops
 from airledger.operators.selection import SECTION_ONE, Selection
-from airledger.sources import tables
+from airledger.plans import dashboard, delivery_load, load, merge
+from airledger.session import checkpoint_dir, work_dir
+from airledger.sources import delivery, tables
+from airledger.streaming import ingest
 
 # ---------------------------------------------------------------- inputs
 
@@ -220,3 +223,230 @@ def flagship_top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def section_year_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.section_year_region_totals(enriched_input(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- delivered text files
+
+
+def parse_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fourteen raw fields of every kept line of the delivered text files."""
+    return delivery.parse_lines(tables.delivery_lines(spark, tables_dir))
+
+
+def load_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows of every delivered text file whose load does not fail."""
+    return delivery_load.load_files(tables.delivery_lines(spark, tables_dir))
+
+
+def delivery_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery_load.file_status(tables.delivery_lines(spark, tables_dir))
+
+
+def value_format_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delivery_load.value_format_errors(tables.delivery_lines(spark, tables_dir))
+
+
+def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.manifest_reconciliation(
+        tables.delivery_files(spark, tables_dir),
+        tables.emission_rows(spark, tables_dir),
+        tables.delivery_lines(spark, tables_dir),
+    )
+
+
+# ---------------------------------------------------------------- corrections
+
+
+def current_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
+    return versions.current_versions(tables.delivery_files(spark, tables_dir))
+
+
+def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.restated_values(
+        clean_input(spark, tables_dir),
+        tables.delivery_files(spark, tables_dir),
+        tables.emission_rows(spark, tables_dir),
+    )
+
+
+def delivery_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return versions.delivery_lag(
+        clean_input(spark, tables_dir),
+        tables.delivery_files(spark, tables_dir),
+        spark.conf.get("spark.sql.session.timeZone"),
+    )
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def _dims_by_name(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    indicators, substances, locations = tables.dimensions(spark, tables_dir)
+    return {"indicator_codes": indicators, "substance_types": substances, "location_codes": locations}
+
+
+def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact keys missing from the stored dimensions, with SQL ``NOT IN`` rules."""
+    return quality.check_references(clean_input(spark, tables_dir), _dims_by_name(spark, tables_dir))
+
+
+def orphan_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_rows(clean_input(spark, tables_dir), _dims_by_name(spark, tables_dir))
+
+
+def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, columns and emptiness of every delivered and stored table."""
+    names = (
+        tables.EMISSION_ROWS,
+        tables.DELIVERY_LINES,
+        tables.DELIVERY_FILES,
+        tables.INDICATOR_CODES,
+        tables.SUBSTANCE_TYPES,
+        tables.LOCATION_CODES,
+    )
+    return quality.profile_tables({n: tables.read_table(spark, tables_dir, n) for n in names})
+
+
+def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_records(clean_input(spark, tables_dir))
+
+
+def fanout_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dims = _dims_by_name(spark, tables_dir)
+    clean = clean_input(spark, tables_dir)
+    enriched = enrich.enriched_view(clean, dims["indicator_codes"], dims["substance_types"], dims["location_codes"])
+    return quality.fanout_inflation(clean.where(F.col("value") > 0), enriched, dims)
+
+
+def namesake_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.namesake_districts(tables.read_table(spark, tables_dir, tables.LOCATION_CODES))
+
+
+def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.label_collisions(substance_catalog_input(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- trends and distributions
+
+
+def region_yoy_by_substance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.region_yoy_by_substance(enriched_input(spark, tables_dir))
+
+
+def substance_share_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.substance_share_by_region(enriched_input(spark, tables_dir))
+
+
+def territory_rank_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.territory_rank_in_region(enriched_input(spark, tables_dir))
+
+
+def cumulative_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.cumulative_region_totals(enriched_input(spark, tables_dir))
+
+
+def emission_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.emission_trend_forecast(enriched_input(spark, tables_dir))
+
+
+def year_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.year_coverage_gaps(clean_input(spark, tables_dir))
+
+
+def territory_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories grouped by the mix of substances they emit (k-means)."""
+    return clusters.territory_clusters(enriched_input(spark, tables_dir))
+
+
+def approx_distinct_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.approx_distinct(clean_input(spark, tables_dir), "substance", "oktmo_code", "territories")
+
+
+def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    positive = clean_input(spark, tables_dir).where(F.col("value") > 0)
+    return stats.approx_quantiles(positive, "substance", "value")
+
+
+def approx_heavy_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    located = clean_input(spark, tables_dir).where(F.col("oktmo_code").isNotNull())
+    return stats.heavy_hitters(spark, located, "oktmo_code", share=0.01)
+
+
+def value_outliers_mad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    positive = clean_input(spark, tables_dir).where(F.col("value") > 0)
+    return stats.mad_outliers(positive, "substance", "value")
+
+
+# ---------------------------------------------------------------- load jobs
+
+
+def etl_load_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean, write the star schema (to ``out_dir``, by default a new folder
+    under the shared checkpoint folder), check it and summarise the run."""
+    out = out_dir or work_dir(spark, "star")
+    return load.run_load(spark, tables.emission_rows(spark, tables_dir), out)
+
+
+def load_current_versions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fact rows of current file versions only, written partitioned by year."""
+    checkpoint_dir(spark)
+    current = versions.current_rows(
+        clean_input(spark, tables_dir), versions.current_versions(tables.delivery_files(spark, tables_dir))
+    )
+    return load.write_current_fact(spark, current, out_dir or work_dir(spark, "current-fact"))
+
+
+def merge_corrected_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply delivered files in order into an incrementally maintained fact table."""
+    return merge.merge_corrected(
+        spark,
+        clean_input(spark, tables_dir),
+        tables.delivery_files(spark, tables_dir),
+        store_dir or work_dir(spark, "merged-fact"),
+    )
+
+
+def selection_reports(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Every report that applies to ``selection``, one row per report row:
+    the report's name and the row as JSON."""
+    checkpoint_dir(spark)
+    enriched = enriched_input(spark, tables_dir)
+    catalog = substance_catalog_input(spark, tables_dir)
+    named = dashboard.selection_reports(enriched, selection, catalog)
+    long = dashboard.as_long_table(named)
+    if long is None:
+        return spark.createDataFrame([], "report string, row string")
+    return long
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def streaming_fact_ingest(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stream delivered rows into the fact table; returns the table's content."""
+    root = root or work_dir(spark, "fact-stream")
+    rows = ingest.read_stream(spark, tables.table_path(tables_dir, tables.EMISSION_ROWS))
+    query = ingest.ingest_facts(rows, f"{root}/fact", f"{root}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/fact").select(*clean_input(spark, tables_dir).columns)
+
+
+def streaming_region_year_totals(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Running (region, year) totals kept while delivered rows stream in."""
+    root = root or work_dir(spark, "totals-stream")
+    rows = ingest.read_stream(spark, tables.table_path(tables_dir, tables.EMISSION_ROWS))
+    query = ingest.running_region_year_totals(
+        rows, tables.dimensions(spark, tables_dir), f"{root}/totals", f"{root}/checkpoint"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/totals")
+
+
+def streaming_delivery_load(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Delivered text files loaded as their lines stream in."""
+    root = root or work_dir(spark, "lines-stream")
+    lines = ingest.read_stream(spark, tables.table_path(tables_dir, tables.DELIVERY_LINES))
+    query = ingest.load_streamed_files(lines, f"{root}/state", f"{root}/checkpoint")
+    query.awaitTermination()
+    return ingest.streamed_file_rows(spark, f"{root}/state")
