@@ -35,10 +35,10 @@ NULL_TOKENS = (
 )
 
 # A number as a plain decimal reader accepts it: optional surrounding spaces,
-# a sign, digits with an optional fraction, an optional exponent, or the
-# special words for infinity and not-a-number.
+# a sign, digits (single underscores allowed between digits) with an optional
+# fraction, an optional exponent, or the words for infinity and not-a-number.
 NUMBER_PATTERN = (
-    r"^\s*[+-]?(?:(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
+    r"^\s*[+-]?(?:(?:\d(?:_?\d)*(?:\.(?:\d(?:_?\d)*)?)?|\.\d(?:_?\d)*)(?:[eE][+-]?\d(?:_?\d)*)?"
     r"|(?i:inf|infinity|nan))\s*$"
 )
 
@@ -56,7 +56,7 @@ def parse_number(col: Column | str) -> Column:
     to plain decimal notation.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(c.rlike(NUMBER_PATTERN), F.replace(c, F.lit("_"), F.lit("")).try_cast("double"))
 
 
 def decimal_comma(col: Column | str) -> Column:

@@ -64,24 +64,37 @@ def emission_trend_forecast(enriched: DataFrame, min_years: int = 3) -> DataFram
     """Least-squares line through each (region, substance)'s yearly sums and
     its value one year after the last.
 
-    The fit uses Spark's regression aggregates, one partial aggregate per
-    series; the yearly sums are exact.
+    The fit is computed on deviations from the series' mean year and mean
+    value, which keeps it accurate although years are large numbers; the
+    window holding a series' yearly sums is a few rows long.
     """
     sums = sum_by(enriched, ["region", "substance", "year"], exact_out=False)
+    series = Window.partitionBy("region", "substance")
     x = F.col("year").cast("double")
-    fitted = sums.groupBy("region", "substance").agg(
+    centred = sums.select(
+        "region",
+        "substance",
+        "year",
+        (x - F.avg(x).over(series)).alias("dx"),
+        (F.col("value") - F.avg("value").over(series)).alias("dy"),
+        F.avg(x).over(series).alias("x_mean"),
+        F.avg("value").over(series).alias("y_mean"),
+    )
+    fitted = centred.groupBy("region", "substance").agg(
         F.count(F.lit(1)).alias("years"),
         F.max("year").alias("last_year"),
-        F.regr_slope("value", x).alias("slope"),
-        F.regr_intercept("value", x).alias("intercept"),
+        (F.sum(F.col("dx") * F.col("dy")) / F.sum(F.col("dx") * F.col("dx"))).alias("slope"),
+        F.first("x_mean").alias("x_mean"),
+        F.first("y_mean").alias("y_mean"),
     )
+    next_year = (F.col("last_year") + 1).cast("double")
     return fitted.where(F.col("years") >= min_years).select(
         "region",
         "substance",
         F.col("years").cast("bigint").alias("years"),
         F.col("last_year").cast("int").alias("last_year"),
         "slope",
-        (F.col("intercept") + F.col("slope") * (F.col("last_year") + 1).cast("double")).alias("forecast"),
+        (F.col("y_mean") + F.col("slope") * (next_year - F.col("x_mean"))).alias("forecast"),
     )
 
 
