@@ -43,20 +43,34 @@ NUMBER_PATTERN = (
 )
 
 
+# Byte length of the longest token: longer texts skip the set lookup, which
+# saves hashing long names and descriptions on every row.
+_TOKEN_BYTES = max(len(t.encode("utf-8")) for t in NULL_TOKENS)
+
+# Characters of plain decimal notation. A text made only of these is read the
+# same way by Spark's cast and by a plain decimal reader, so it needs no
+# pattern check.
+_PLAIN_NUMBER_CHARS = "0123456789.+-eE"
+
+
 def null_if_token(col: Column | str) -> Column:
     """NULL for a missing-value token, the text unchanged otherwise."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(~c.isin(*NULL_TOKENS), c)
+    return F.when((F.octet_length(c) > _TOKEN_BYTES) | ~c.isin(*NULL_TOKENS), c)
 
 
 def parse_number(col: Column | str) -> Column:
     """Double value of a numeric text; NULL when the text is not a number.
 
     Spark's own cast also accepts forms such as ``1d``; the pattern check keeps
-    to plain decimal notation.
+    to plain decimal notation. Texts of digits, points, signs and exponents
+    only (nearly all of them) take a fast path without the pattern.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.rlike(NUMBER_PATTERN), F.replace(c, F.lit("_"), F.lit("")).try_cast("double"))
+    plain = F.translate(c, _PLAIN_NUMBER_CHARS, "") == F.lit("")
+    return F.when(plain, c.try_cast("double")).when(
+        c.rlike(NUMBER_PATTERN), F.replace(c, F.lit("_"), F.lit("")).try_cast("double")
+    )
 
 
 def decimal_comma(col: Column | str) -> Column:

@@ -74,21 +74,17 @@ def classify(df: DataFrame, rules: CleanRules = DEFAULT_RULES, fail_on_bad_value
     """
     parsed = parse_number(decimal_comma(F.col("value")))
     complete = _complete(rules)
+    # The verdict is NULL exactly when the value did not parse, whatever the
+    # substance, and that NULL is what triggers the error.
+    verdict = F.when(
+        F.col("parsed_value").isNotNull(),
+        (F.col("parsed_value") != F.lit(rules.sentinel)) & ~F.col("substance").isin(*rules.markers),
+    )
+    on_bad = _value_error(F.col("value")) if fail_on_bad_value else F.lit(False)
     return (
         df.withColumn("is_complete", complete)
         .withColumn("parsed_value", parsed)
-        .withColumn(
-            "is_clean",
-            F.when(~F.col("is_complete"), F.lit(False))
-            .when(
-                F.col("parsed_value").isNull(),
-                _value_error(F.col("value")) if fail_on_bad_value else F.lit(False),
-            )
-            .otherwise(
-                (F.col("parsed_value") != F.lit(rules.sentinel))
-                & ~F.col("substance").isin(*rules.markers)
-            ),
-        )
+        .withColumn("is_clean", F.when(F.col("is_complete"), F.coalesce(verdict, on_bad)).otherwise(F.lit(False)))
     )
 
 
