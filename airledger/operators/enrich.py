@@ -77,9 +77,14 @@ def enriched_view(
     substance_types: DataFrame,
     location_codes: DataFrame,
 ) -> DataFrame:
-    """Positive clean facts with descriptions, territory names and substance labels."""
+    """Positive clean facts with descriptions, territory names and substance labels.
+
+    ``clean`` may be the clean rows (with ``source_file`` and ``line_no``) or
+    the stored fact table, which has no row identity.
+    """
+    ids = [c for c in ("source_file", "line_no") if c in clean.columns]
     facts = clean.where(F.col("value") > 0).select(
-        "source_file", "line_no", "section", "code", "substance", "value", "oktmo_code", "year"
+        *ids, "section", "code", "substance", "value", "oktmo_code", "year"
     )
     indicators = indicator_codes.select("code", "indicator")
     locations = location_codes.where(F.col("oktmo_code").isNotNull()).select(
@@ -90,7 +95,8 @@ def enriched_view(
     joined = join_small(joined, locations, "oktmo_code", "left")
     joined = join_small(joined, labels, "substance", "left")
     return joined.select(
-        *ENRICHED_COLUMNS[:12],
+        *ids,
+        *ENRICHED_COLUMNS[2:12],
         F.coalesce("substance_name", "substance").alias("substance_name"),
         F.coalesce("substance_display", "substance").alias("substance_display"),
     )

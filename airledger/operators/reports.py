@@ -72,8 +72,11 @@ def top_locations(sel: DataFrame, level: str = "region", n: int = TOP_LOCATIONS)
         .limit(n)
         .select(level)
     )
-    # ``top`` holds at most ``n`` rows: a proven bound, so it is broadcast.
-    kept = grouped.join(F.broadcast(top), level, "left_semi")
+    # ``top`` holds at most ``n`` distinct locations: a proven bound, so it is
+    # broadcast. An inner join (not a semi join, which the optimizer would
+    # push below the aggregate) lets both uses of ``grouped`` share one
+    # shuffle, so the facts are read once.
+    kept = grouped.join(F.broadcast(top), level, "inner")
     return kept.select(level, "substance_display", as_double("value").alias("value"))
 
 

@@ -32,10 +32,12 @@ def indicator_dim(clean: DataFrame) -> DataFrame:
     return clean.select("code", "indicator").distinct()
 
 
-def substance_dim(clean: DataFrame) -> DataFrame:
+def substance_dim(clean: DataFrame, order: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
     """Per substance, the source_type of its first clean row in file order
-    (``source_file``, then ``line_no``), even when that value is NULL."""
-    order = F.struct("source_file", "line_no")
+    (by default ``source_file``, then ``line_no``), even when that value is
+    NULL. ``min_by`` is a partial aggregate, so a substance holding a large
+    share of rows is reduced on the map side."""
+    order = F.struct(*order)
     return clean.groupBy("substance").agg(F.min_by("source_type", order).alias("source_type"))
 
 

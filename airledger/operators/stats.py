@@ -47,29 +47,49 @@ def heavy_hitters(spark: SparkSession, df: DataFrame, key: str, share: float = 0
     return counts.where(F.col("rows") >= F.lit(share * total)).select(key, F.col("rows").cast("bigint").alias("rows"))
 
 
-def exact_median(df: DataFrame, keys: list[str], col: str, name: str = "median") -> DataFrame:
-    """Exact median of ``col`` per ``keys`` (mean of the two middle values for
-    an even count), NULLs ignored."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n"))
+def weighted_median(counts: DataFrame, keys: list[str], col: str, weight: str = "n", name: str = "median") -> DataFrame:
+    """Exact median per ``keys`` of values given with their multiplicity.
+
+    ``counts`` holds one row per (keys, value) with ``weight`` copies. A
+    running count over each group's distinct values, sorted by Spark's
+    spilling window operator, finds the middle position(s); the mean of the
+    two middle values is taken for an even count.
+    """
     ordered = Window.partitionBy(*keys).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
-    ranked = counts.withColumn("upto", F.sum("n").over(ordered)).withColumn("total", F.sum("n").over(whole))
+    ranked = counts.withColumn("upto", F.sum(weight).over(ordered)).withColumn("total", F.sum(weight).over(whole))
     lo = F.floor((F.col("total") + 1) / 2)
     hi = F.floor(F.col("total") / 2) + 1
-    start = F.col("upto") - F.col("n")
+    start = F.col("upto") - F.col(weight)
     at_lo = F.when((start < lo) & (lo <= F.col("upto")), F.col(col))
     at_hi = F.when((start < hi) & (hi <= F.col("upto")), F.col(col))
     return ranked.groupBy(*keys).agg(((F.max(at_lo) + F.max(at_hi)) / 2).alias(name))
 
 
+def exact_median(df: DataFrame, keys: list[str], col: str, name: str = "median") -> DataFrame:
+    """Exact median of ``col`` per ``keys``, NULLs ignored. Rows are first
+    counted per distinct value (a partial aggregate), so the sort works on
+    distinct values only."""
+    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n"))
+    return weighted_median(counts, keys, col, "n", name)
+
+
 def mad_outliers(rows: DataFrame, key: str = "substance", col: str = "value", factor: float = 10.0) -> DataFrame:
     """Rows whose value lies more than ``factor`` median absolute deviations
-    from their group's median (groups with a zero deviation excluded)."""
-    medians = exact_median(rows, [key], col, "median")
-    with_median = join_small(rows, medians, key, "inner")
-    deviations = with_median.withColumn("deviation", F.abs(F.col(col) - F.col("median")))
-    mads = exact_median(deviations, [key], "deviation", "mad")
-    flagged = join_small(deviations, mads, key, "inner")
-    return flagged.where((F.col("mad") > 0) & (F.col("deviation") > F.lit(factor) * F.col("mad"))).select(
+    from their group's median (groups with a zero deviation excluded).
+
+    Both medians come from one table of (group, value, copies): the deviation
+    of a distinct value has the same multiplicity as the value. The rows are
+    read twice in all: once for that table and once to flag them.
+    """
+    counts = rows.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))
+    medians = weighted_median(counts, [key], col, "n", "median")
+    deviations = join_small(counts, medians, key, "inner").select(
+        key, F.abs(F.col(col) - F.col("median")).alias("deviation"), "n"
+    )
+    mads = weighted_median(deviations.groupBy(key, "deviation").agg(F.sum("n").alias("n")), [key], "deviation", "n", "mad")
+    limits = join_small(medians, mads, key, "inner").where(F.col("mad") > 0)
+    flagged = join_small(rows, limits, key, "inner")
+    return flagged.where(F.abs(F.col(col) - F.col("median")) > F.lit(factor) * F.col("mad")).select(
         "source_file", "line_no", key, col, "median", "mad"
     )

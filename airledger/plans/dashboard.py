@@ -18,11 +18,14 @@ reports apply.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators import reports
+from airledger.operators import enrich, reports, star
+from airledger.operators import selection as selection_ops
 from airledger.operators.selection import DISTRICT, Selection, selected_rows
+from airledger.plans import load
 
 
 def selection_reports(enriched: DataFrame, selection: Selection, catalog: DataFrame) -> dict[str, DataFrame]:
@@ -65,3 +68,69 @@ def as_long_table(named: dict[str, DataFrame]) -> DataFrame | None:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+class Dashboard:
+    """Report sets over a stored star schema, for interactive use.
+
+    The enriched view and the label catalogs are built once and persisted
+    (memory, spilling to disk), so every selection reuses them instead of
+    rereading the tables; :meth:`refresh` drops them and picks up a new load.
+    """
+
+    def __init__(self, spark: SparkSession, star_dir: str, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+        self.spark = spark
+        self.star_dir = star_dir
+        self.storage_level = storage_level
+        self._cached: dict[str, DataFrame] = {}
+
+    def _persisted(self, name: str, build) -> DataFrame:
+        if name not in self._cached:
+            self._cached[name] = build().persist(self.storage_level)
+        return self._cached[name]
+
+    def tables(self) -> dict[str, DataFrame]:
+        return load.read_star(self.spark, self.star_dir)
+
+    def enriched(self) -> DataFrame:
+        def build() -> DataFrame:
+            t = self.tables()
+            return enrich.enriched_view(
+                t[star.FACT_TABLE], t[star.INDICATOR_TABLE], t[star.SUBSTANCE_TABLE], t[star.LOCATION_TABLE]
+            )
+
+        return self._persisted("enriched", build)
+
+    def substance_catalog(self) -> DataFrame:
+        t = self.tables()
+        return self._persisted(
+            "substance_catalog", lambda: enrich.substance_catalog(t[star.SUBSTANCE_TABLE], t[star.FACT_TABLE])
+        )
+
+    def code_catalog(self) -> DataFrame:
+        t = self.tables()
+        return self._persisted("code_catalog", lambda: enrich.code_catalog(t[star.INDICATOR_TABLE]))
+
+    def facets(self) -> DataFrame:
+        return selection_ops.facets(self.enriched())
+
+    def substance_options(self) -> DataFrame:
+        return selection_ops.substance_options(self.enriched(), self.substance_catalog())
+
+    def code_options(self) -> DataFrame:
+        return selection_ops.code_options(self.enriched(), self.code_catalog())
+
+    def default_selection(self) -> Selection:
+        row = selection_ops.default_selection(self.enriched(), self.substance_options()).first()
+        return selection_ops.selection_from_row(row)
+
+    def reports(self, selection: Selection | None = None) -> dict[str, DataFrame]:
+        chosen = selection or self.default_selection()
+        return selection_reports(self.enriched(), chosen, self.substance_catalog())
+
+    def refresh(self) -> None:
+        """Forget cached tables and re-list the stored files."""
+        for df in self._cached.values():
+            df.unpersist()
+        self._cached.clear()
+        self.spark.catalog.refreshByPath(self.star_dir)

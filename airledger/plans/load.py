@@ -61,9 +61,11 @@ class StarPaths:
         return self.table("_staging/complete")
 
 
-def stage_complete_rows(raw: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
-    """Complete rows, typed, with ``is_clean``; fails on a non-numeric value."""
-    keys = ("source_file", "line_no")
+def stage_complete_rows(
+    raw: DataFrame, rules: CleanRules = DEFAULT_RULES, keys: tuple[str, ...] = ("source_file", "line_no")
+) -> DataFrame:
+    """Complete rows, typed, with ``is_clean``; fails on a non-numeric value.
+    ``keys`` identify a row and give file order."""
     pushed = raw
     for name in rules.required:
         pushed = pushed.where(F.col(name).isNotNull())
@@ -98,21 +100,41 @@ def read_fact(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*star.FACT_COLUMNS)
 
 
+def read_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The four stored tables of a load, by name. A filter on ``year`` over
+    the fact table prunes its year partitions."""
+    paths = StarPaths(out_dir)
+    return {
+        star.FACT_TABLE: read_fact(spark, paths.table(star.FACT_TABLE)),
+        star.INDICATOR_TABLE: spark.read.parquet(paths.table(star.INDICATOR_TABLE)),
+        star.SUBSTANCE_TABLE: spark.read.parquet(paths.table(star.SUBSTANCE_TABLE)),
+        star.LOCATION_TABLE: spark.read.parquet(paths.table(star.LOCATION_TABLE)),
+    }
+
+
 def write_dimension(dim: DataFrame, key: str, path: str) -> None:
     star.order_dim(dim, key).write.mode("overwrite").parquet(path)
 
 
-def run_load(spark: SparkSession, raw: DataFrame, out_dir: str, validate: bool = True) -> DataFrame:
+def run_load(
+    spark: SparkSession,
+    raw: DataFrame,
+    out_dir: str,
+    validate: bool = True,
+    keys: tuple[str, ...] = ("source_file", "line_no"),
+) -> DataFrame:
     """Clean ``raw``, write the star schema under ``out_dir`` and return the
-    one-row run summary (counts, orphan keys, status)."""
+    one-row run summary (counts, orphan keys, status). ``keys`` identify a
+    delivered row and order rows as in their files (for rows read straight
+    from files, :data:`airledger.sources.csv_files.ORDER_KEY`)."""
     paths = StarPaths(out_dir)
-    stage_complete_rows(raw).write.mode("overwrite").parquet(paths.staging)
+    stage_complete_rows(raw, keys=keys).write.mode("overwrite").parquet(paths.staging)
     staged = spark.read.parquet(paths.staging)
     clean = staged.where(F.col("is_clean"))
 
     write_fact(star.fact(clean), paths.table(star.FACT_TABLE))
     write_dimension(star.indicator_dim(clean), "code", paths.table(star.INDICATOR_TABLE))
-    write_dimension(star.substance_dim(clean), "substance", paths.table(star.SUBSTANCE_TABLE))
+    write_dimension(star.substance_dim(clean, keys), "substance", paths.table(star.SUBSTANCE_TABLE))
     write_dimension(star.location_dim(clean), "oktmo_code", paths.table(star.LOCATION_TABLE))
 
     tables = {name: spark.read.parquet(paths.table(name)) for name in (

@@ -67,9 +67,17 @@ def parse_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
     )
     usable = widths.where(F.col("width") >= MIN_WIDTH)
     joined = join_small(data, usable, "file_name", "inner")
-    kept = joined.where(F.size("fields") <= F.col("width"))
-    return kept.select(
+    fits = F.size("fields") <= F.col("width")
+    # A field exists only on a line that fits the header and within the
+    # header's width, so skipped lines carry no field at all. Stated this
+    # way, a later check on the fields (such as the cleaning check that fails
+    # a job on a broken number) gives the same answer wherever the optimizer
+    # places it relative to the join.
+    return joined.where(fits).select(
         "file_name",
         "line_no",
-        *[F.get(F.col("fields"), i).alias(name) for i, name in enumerate(RAW_FIELDS)],
+        *[
+            F.when(fits & (F.col("width") > F.lit(i)), F.get(F.col("fields"), i)).alias(name)
+            for i, name in enumerate(RAW_FIELDS)
+        ],
     )

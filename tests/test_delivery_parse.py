@@ -91,3 +91,75 @@ def test_bad_value_fails_clean(spark):
         clean_rows(raw).collect()
     assert clean_rows(raw, fail_on_bad_value=False).count() == 0
     assert raw.where(F.lit(False)).count() == 0
+
+
+TOKENS = {"", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None", "NaN", "nan",
+          "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
+
+
+def _number(text):
+    try:
+        return float(text)
+    except ValueError:
+        return None
+
+
+def _year(text):
+    v = None if text is None else _number(text)
+    if v is None or v != v or v in (float("inf"), float("-inf")):
+        return None
+    return int(v)
+
+
+def test_file_loading_matches_brute_force(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/delivery_lines.parquet")
+    rows = [tuple(r) for r in lines.select("file_name", "line_no", "line").collect()]
+    parsed = brute_force(rows)
+    widths = {}
+    for f, n, line in rows:
+        if n == 1:
+            widths[f] = len(next(csv.reader([line.removesuffix("\r").removeprefix("﻿")], delimiter=";")))
+    status, clean_rows, errors = {}, {}, set()
+    for f in {r[0] for r in rows}:
+        if widths.get(f, 0) < 14:
+            status[f] = ("too_few_columns", 0, 0)
+            continue
+        mine = {k: v for k, v in parsed.items() if k[0] == f}
+        kept, bad = [], False
+        for (name, n), fields in mine.items():
+            rec = dict(zip(RAW_FIELDS, [None if v in TOKENS else v for v in fields]))
+            if any(rec[c] is None for c in ("value", "section", "code", "substance")):
+                continue
+            value = _number(rec["value"].replace(",", "."))
+            if value is None:
+                bad = True
+                errors.add((name, n, fields[13]))
+                continue
+            if value == 9999999999.0 or rec["substance"] in ("CD", "ND"):
+                continue
+            kept.append(((name, n), (rec["section"], rec["code"], rec["substance"], rec["oktmo_code"],
+                                     _year(rec["year"]), None if value != value else value)))
+        status[f] = ("bad_value", len(mine), 0) if bad else ("loaded", len(mine), len(kept))
+        if not bad:
+            clean_rows.update(kept)
+    got_status = {r.file_name: (r.status, r.rows_read, r.rows_clean) for r in file_status(lines).collect()}
+    assert got_status == status
+    got_rows = {(r.file_name, r.line_no): (r.section, r.code, r.substance, r.oktmo_code, r.year, r.value)
+                for r in load_files(lines).collect()}
+    assert got_rows == clean_rows
+    got_errors = {(r.file_name, r.line_no, r.value) for r in value_format_errors(lines).collect()}
+    assert got_errors == errors
+
+
+def test_strict_cleaning_ignores_skipped_lines(spark):
+    from airledger.operators.clean import clean_rows
+
+    # Made-up file: an over-long line and a file too narrow to load, both
+    # with broken numbers, must not fail the strict cleaning of the rest.
+    header = ";".join(f"h{i}" for i in range(14))
+    good = "1;d;t;A;0301;NO2;e;m;R;D;F;001;2020;1,5"
+    rows = [("f", 1, header), ("f", 2, good), ("f", 3, "1;d;t;A;0301;x;e;m;R;D;F;001;2020;oops;extra"),
+            ("n", 1, "a;b"), ("n", 2, "1;d")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
+    cleaned = clean_rows(parse_lines(lines), keys=("file_name", "line_no")).collect()
+    assert [(r.file_name, r.line_no, r.value) for r in cleaned] == [("f", 2, 1.5)]
