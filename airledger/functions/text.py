@@ -34,14 +34,16 @@ NULL_TOKENS = (
     "-1.#QNAN",
 )
 
-# A number as a plain decimal reader accepts it: optional surrounding spaces,
-# a sign, digits (single underscores allowed between digits) with an optional
-# fraction, an optional exponent, or the words for infinity and not-a-number.
+# A finite or infinite number as a plain decimal reader accepts it: optional
+# surrounding spaces, a sign, digits (single underscores allowed between
+# digits) with an optional fraction, an optional exponent, or the words for
+# infinity.
 NUMBER_PATTERN = (
     r"^\s*[+-]?(?:(?:\d(?:_?\d)*(?:\.(?:\d(?:_?\d)*)?)?|\.\d(?:_?\d)*)(?:[eE][+-]?\d(?:_?\d)*)?"
-    r"|(?i:inf|infinity|nan))\s*$"
+    r"|(?i:inf|infinity))\s*$"
 )
-
+# The not-a-number word, which a decimal reader also accepts.
+NAN_PATTERN = r"^\s*[+-]?(?i:nan)\s*$"
 
 # Byte length of the longest token: longer texts skip the set lookup, which
 # saves hashing long names and descriptions on every row.
@@ -59,12 +61,21 @@ def null_if_token(col: Column | str) -> Column:
     return F.when((F.octet_length(c) > _TOKEN_BYTES) | ~c.isin(*NULL_TOKENS), c)
 
 
+def is_missing(col: Column | str) -> Column:
+    """True for NULL and for a missing-value token."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNull() | ((F.octet_length(c) <= _TOKEN_BYTES) & c.isin(*NULL_TOKENS))
+
+
 def parse_number(col: Column | str) -> Column:
-    """Double value of a numeric text; NULL when the text is not a number.
+    """Double value of a numeric text; NULL when the text is not a number
+    and for the not-a-number word (see :func:`is_nan_text`).
 
     Spark's own cast also accepts forms such as ``1d``; the pattern check keeps
     to plain decimal notation. Texts of digits, points, signs and exponents
-    only (nearly all of them) take a fast path without the pattern.
+    only (nearly all of them) take a fast path without the pattern. The text
+    is referenced only a few times, so the expression stays small when the
+    optimizer copies it into filters.
     """
     c = F.col(col) if isinstance(col, str) else col
     plain = F.translate(c, _PLAIN_NUMBER_CHARS, "") == F.lit("")
@@ -73,6 +84,21 @@ def parse_number(col: Column | str) -> Column:
     )
 
 
+def parse_decimal_comma(col: Column | str) -> Column:
+    """:func:`parse_number` of a text whose decimal separator is a comma
+    (every comma counts as a point). The common case costs one character
+    check and one cast."""
+    c = F.col(col) if isinstance(col, str) else col
+    plain = F.translate(c, _PLAIN_NUMBER_CHARS + ",", "") == F.lit("")
+    return F.when(plain, decimal_comma(c).try_cast("double")).otherwise(parse_number(decimal_comma(c)))
+
+
+def is_nan_text(col: Column | str) -> Column:
+    """True for the not-a-number word: a number, but one without a value."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.rlike(NAN_PATTERN)
+
+
 def decimal_comma(col: Column | str) -> Column:
     """Text with every comma replaced by a point."""
     c = F.col(col) if isinstance(col, str) else col
@@ -85,8 +111,7 @@ def parse_year(col: Column | str) -> Column:
     The text is read as a number and truncated; anything else, including
     ``2015 г.``, gives NULL.
     """
-    number = parse_number(col)
-    return F.when(~F.isnan(number), number.try_cast("int"))
+    return parse_number(col).try_cast("int")
 
 
 def list_label(items: Column, sep: str, limit: int | None = None) -> Column:

@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.text import decimal_comma, null_if_token, parse_number, parse_year
+from airledger.functions.text import decimal_comma, is_missing, is_nan_text, null_if_token, parse_decimal_comma, parse_year
 
 REQUIRED = ("value", "section", "code", "substance")
 SENTINEL = 9999999999.0
@@ -49,9 +49,11 @@ def _value_error(text: Column) -> Column:
 
 
 def _complete(rules: CleanRules) -> Column:
+    """All required columns present. ``value`` is still the delivered text,
+    the other columns have had their tokens nulled."""
     cond = F.lit(True)
     for name in rules.required:
-        cond = cond & F.col(name).isNotNull()
+        cond = cond & (~is_missing(name) if name == "value" else F.col(name).isNotNull())
     return cond
 
 
@@ -62,29 +64,37 @@ def tokens_to_null(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataF
 
 
 def classify(df: DataFrame, rules: CleanRules = DEFAULT_RULES, fail_on_bad_value: bool = True) -> DataFrame:
-    """Add ``is_complete``, ``parsed_value`` and ``is_clean`` to rows whose text
-    columns have had their tokens nulled.
-
-    ``is_clean`` raises the job's error for a complete row with a
-    non-numeric value. Keeping the check, the completeness test and the
-    sentinel and marker tests in one expression means the optimizer cannot
-    drop a marker row before its value has been checked. With
-    ``fail_on_bad_value`` off, such a row is only marked not clean; callers
-    use that after removing whole failing files.
+    """Add ``is_complete``, ``parsed_value``, ``bad_value`` and ``is_clean``.
+
+    ``value`` must still be the delivered text; the other text columns have
+    had their tokens nulled. ``is_clean`` raises the job's error for a
+    complete row with a non-numeric value. Keeping the check, the
+    completeness test and the sentinel and marker tests in one expression
+    means the optimizer cannot drop a marker row before its value has been
+    checked. With ``fail_on_bad_value`` off, such a row is only marked not
+    clean; callers use that after removing whole failing files.
+
+    ``parsed_value`` is NULL for the not-a-number word, which counts as a
+    number but leaves the row without a value. The expressions refer to the
+    parsed value once each, because the optimizer copies them into filters.
     """
-    parsed = parse_number(decimal_comma(F.col("value")))
     complete = _complete(rules)
-    # The verdict is NULL exactly when the value did not parse, whatever the
-    # substance, and that NULL is what triggers the error.
-    verdict = F.when(
-        F.col("parsed_value").isNotNull(),
-        (F.col("parsed_value") != F.lit(rules.sentinel)) & ~F.col("substance").isin(*rules.markers),
-    )
     on_bad = _value_error(F.col("value")) if fail_on_bad_value else F.lit(False)
+    text = decimal_comma(F.col("value"))
+    # NULL exactly when the value did not parse; then the text is either the
+    # not-a-number word (a number, kept) or broken (the error, for any
+    # substance).
+    kept_value = F.coalesce(
+        F.col("parsed_value") != F.lit(rules.sentinel), F.when(is_nan_text(text), F.lit(True)).otherwise(on_bad)
+    )
     return (
         df.withColumn("is_complete", complete)
-        .withColumn("parsed_value", parsed)
-        .withColumn("is_clean", F.when(F.col("is_complete"), F.coalesce(verdict, on_bad)).otherwise(F.lit(False)))
+        .withColumn("parsed_value", parse_decimal_comma(F.col("value")))
+        .withColumn("bad_value", F.col("is_complete") & F.col("parsed_value").isNull() & ~is_nan_text(text))
+        .withColumn(
+            "is_clean",
+            F.when(~F.col("is_complete"), F.lit(False)).otherwise(kept_value & ~F.col("substance").isin(*rules.markers)),
+        )
     )
 
 
@@ -107,7 +117,7 @@ def clean_rows(
     pushed = raw
     for name in rules.required:
         pushed = pushed.where(F.col(name).isNotNull())
-    projected = tokens_to_null(pushed.select(*keys, *text_cols), text_cols)
+    projected = tokens_to_null(pushed.select(*keys, *text_cols), [c for c in text_cols if c != "value"])
     checked = classify(projected, rules, fail_on_bad_value).where(F.col("is_clean"))
     value = F.col("parsed_value")
     return checked.select(
@@ -117,15 +127,15 @@ def clean_rows(
         "substance",
         "oktmo_code",
         parse_year(F.col("year")).alias("year"),
-        F.when(~F.isnan(value), value).alias("value"),
+        value.alias("value"),
         *extra,
     )
 
 
 def row_counts(raw: DataFrame, by: str = "source_file", rules: CleanRules = DEFAULT_RULES) -> DataFrame:
     """Rows read, complete and clean per ``by`` value, in one pass."""
-    cols = ("section", "code", "substance", "value")
-    projected = tokens_to_null(raw.select(by, *cols), cols)
+    cols = ("section", "code", "substance")
+    projected = tokens_to_null(raw.select(by, *cols, "value"), cols)
     classified = classify(projected, rules)
     return classified.groupBy(by).agg(
         F.count(F.lit(1)).alias("rows_read"),

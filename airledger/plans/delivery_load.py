@@ -26,13 +26,13 @@ CHECKED = ("section", "code", "substance", "value")
 def value_checks(parsed: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
     """Parsed rows with ``is_complete`` and ``bad_value`` (a complete row whose
     value does not read as a number, whatever its substance)."""
-    nulled = tokens_to_null(parsed.select("file_name", "line_no", *CHECKED), CHECKED)
+    nulled = tokens_to_null(parsed.select("file_name", "line_no", *CHECKED), CHECKED[:-1])
     return classify(nulled, rules, fail_on_bad_value=False).select(
         "file_name",
         "line_no",
         "value",
         "is_complete",
-        (F.col("is_complete") & F.col("parsed_value").isNull()).alias("bad_value"),
+        "bad_value",
     )
 
 
@@ -75,11 +75,11 @@ def file_status(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFram
     """
     widths = headers(lines)
     parsed = parse_lines(lines, widths)
-    nulled = tokens_to_null(parsed.select("file_name", *CHECKED), CHECKED)
+    nulled = tokens_to_null(parsed.select("file_name", *CHECKED), CHECKED[:-1])
     checked = classify(nulled, rules, fail_on_bad_value=False)
     per_file = checked.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.max((F.col("is_complete") & F.col("parsed_value").isNull()).cast("int")).alias("bad"),
+        F.max(F.col("bad_value").cast("int")).alias("bad"),
         F.count_if(F.col("is_clean")).alias("rows_clean"),
     )
     files = lines.select("file_name").distinct()

@@ -69,7 +69,7 @@ def stage_complete_rows(
     pushed = raw
     for name in rules.required:
         pushed = pushed.where(F.col(name).isNotNull())
-    nulled = tokens_to_null(pushed.select(*keys, *STAGED_TEXT), STAGED_TEXT)
+    nulled = tokens_to_null(pushed.select(*keys, *STAGED_TEXT), [c for c in STAGED_TEXT if c != "value"])
     classified = classify(nulled, rules).where(F.col("is_complete"))
     value = F.col("parsed_value")
     return classified.select(
@@ -79,7 +79,7 @@ def stage_complete_rows(
         "substance",
         "oktmo_code",
         parse_year(F.col("year")).alias("year"),
-        F.when(~F.isnan(value), value).alias("value"),
+        value.alias("value"),
         *STAGED_TEXT[6:],
         "is_clean",
     )

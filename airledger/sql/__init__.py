@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-from airledger.functions.text import NULL_TOKENS, NUMBER_PATTERN
+from airledger.functions.text import NAN_PATTERN, NULL_TOKENS, NUMBER_PATTERN
 
 _HERE = Path(__file__).parent
 
@@ -18,7 +18,11 @@ _HERE = Path(__file__).parent
 def _common() -> str:
     tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
     text = (_HERE / "common.sql").read_text()
-    return text.replace("{TOKENS}", tokens).replace("{NUMBER}", NUMBER_PATTERN.replace("'", "''"))
+    return (
+        text.replace("{TOKENS}", tokens)
+        .replace("{NUMBER}", NUMBER_PATTERN.replace("'", "''"))
+        .replace("{NAN}", NAN_PATTERN.replace("'", "''"))
+    )
 
 
 def oracle_query(name: str) -> str:

@@ -32,6 +32,7 @@ typed AS (
   SELECT *,
     CASE WHEN regexp_full_match(value_text, '{NUMBER}')
          THEN TRY_CAST(replace(value_text, '_', '') AS DOUBLE)
+         WHEN regexp_full_match(value_text, '{NAN}') THEN CAST('nan' AS DOUBLE)
          ELSE error('value is not a number: ' || value) END AS v,
     CASE WHEN regexp_full_match(year, '{NUMBER}')
          THEN TRY_CAST(trunc(TRY_CAST(replace(year, '_', '') AS DOUBLE)) AS INTEGER) END AS year_int
