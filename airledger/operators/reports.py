@@ -189,3 +189,27 @@ def section_year_region_totals(enriched: DataFrame) -> DataFrame:
         as_double(exact_sum("value")).alias("value"), F.count(F.lit(1)).alias("rows")
     )
 
+
+
+CUBE_KEYS = ("year", "region", "substance")
+
+
+def emission_cube(enriched: DataFrame) -> DataFrame:
+    """Totals per section for every combination of year, region and
+    substance, with all subtotals, computed in one pass (grouping sets).
+
+    ``level`` tells which keys a row is summed over: year adds 4, region 2
+    and substance 1, so 0 is the finest level and 7 the section total. A
+    NULL key on a row whose bit is clear is a NULL in the data, not a
+    subtotal. A dashboard at
+    scale looks its figures up here instead of scanning the facts per click.
+    """
+    # Every subset of the three keys, always within a section: 8 grouping
+    # sets, aggregated partially before one shuffle.
+    sets = [["section", *[k for i, k in enumerate(CUBE_KEYS) if mask & (1 << i)]] for mask in range(1 << len(CUBE_KEYS))]
+    grouped = enriched.groupingSets(sets, "section", *CUBE_KEYS).agg(
+        as_double(exact_sum("value")).alias("value"),
+        F.count(F.lit(1)).alias("rows"),
+        F.grouping_id().alias("level"),
+    )
+    return grouped.select("section", *CUBE_KEYS, F.col("level").cast("int").alias("level"), "value", "rows")

@@ -450,3 +450,9 @@ def streaming_delivery_load(spark: SparkSession, tables_dir: str, root: str | No
     query = ingest.load_streamed_files(lines, f"{root}/state", f"{root}/checkpoint")
     query.awaitTermination()
     return ingest.streamed_file_rows(spark, f"{root}/state")
+
+
+def emission_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Section totals by every combination of year, region and substance,
+    subtotals included, for dashboard lookups."""
+    return reports.emission_cube(enriched_input(spark, tables_dir))

@@ -52,3 +52,15 @@ def test_stream_totals_equal_section_totals(spark, sf0001, scratch_dir):
 
 def test_default_report_selection_is_section_one():
     assert SECTION_ONE.section == "1" and not SECTION_ONE.years
+
+
+def test_cube_levels_agree(spark, sf0001):
+    cube = queries.emission_cube(spark, sf0001)
+    per_section = {r.section: (round(r.value, 6), r.rows) for r in cube.where(F.col("level") == 7).collect()}
+    finest = cube.where(F.col("level") == 0).groupBy("section").agg(F.sum("value").alias("v"), F.sum("rows").alias("n"))
+    assert {r.section: (round(r.v, 6), r.n) for r in finest.collect()} == per_section
+    # Substance summed over (bit 1): the section, year and region totals.
+    by_region = cube.where((F.col("level") == 1) & F.col("region").isNotNull() & F.col("year").isNotNull())
+    totals = queries.section_year_region_totals(spark, sf0001)
+    assert by_region.count() == totals.count() > 0
+    assert by_region.select("section", "year", "region", "value", "rows").exceptAll(totals).count() == 0
