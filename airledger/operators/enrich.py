@@ -102,13 +102,15 @@ def enriched_view(
     )
 
 
-def substance_catalog(substance_types: DataFrame, clean: DataFrame) -> DataFrame:
+def substance_catalog(substance_types: DataFrame, clean: DataFrame | None = None) -> DataFrame:
     """One display label per substance.
 
     Types are ordered by how many dimension rows carry them (most first, then
     by text). One type: the type. Several: ``code (t1, t2)``, with ``...``
-    before the bracket beyond two. Substances of the clean rows (any value)
-    that the dimension does not label are labelled with their own code.
+    before the bracket beyond two. With ``clean``, substances of the clean
+    rows (any value) that the dimension does not label are added, labelled
+    with their own code. Callers that fall back to the code anyway (options,
+    year-over-year labels) leave ``clean`` out and save a scan of the facts.
     """
     counted = (
         substance_types.where(_usable("source_type"))
@@ -125,6 +127,8 @@ def substance_catalog(substance_types: DataFrame, clean: DataFrame) -> DataFrame
         .otherwise(F.concat(F.col("substance"), F.lit(" ("), list_label(types, ", ", 2), F.lit(")")))
         .alias("label"),
     )
+    if clean is None:
+        return labelled
     present = clean.where(F.col("substance").isNotNull()).select("substance").distinct()
     missing = join_small(present, labelled.select("substance"), "substance", "left_anti")
     return labelled.unionByName(missing.select("substance", F.col("substance").alias("label")))

@@ -109,6 +109,11 @@ def substance_options(enriched: DataFrame, catalog: DataFrame) -> DataFrame:
     """Substances present in the view with their catalog label (or their own
     code), numbered by label then code."""
     present = enriched.where(F.col("substance").isNotNull()).select("substance").distinct()
+    return label_substances(present, catalog)
+
+
+def label_substances(present: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Numbered options for the distinct substances in ``present``."""
     labelled = join_small(present, catalog.select("substance", "label"), "substance", "left").select(
         "substance", F.coalesce("label", "substance").alias("label")
     )
@@ -145,25 +150,30 @@ def _one_row(parts: list[DataFrame], columns: list[str]) -> DataFrame:
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in columns])
 
 
-def default_selection(enriched: DataFrame, options: DataFrame, n_regions: int = 3, n_substances: int = 3) -> DataFrame:
+def default_selection(enriched: DataFrame, catalog: DataFrame, n_regions: int = 3, n_substances: int = 3) -> DataFrame:
     """The selection shown before any choice: least section, greatest year,
     region level, the first regions by name and the first substances by
-    option position (resolved through their labels), no codes."""
-    keys = enriched.select("section", "year")
-    bounds = keys.agg(F.min("section").alias("section"), F.max("year").alias("year"))
+    option position (resolved through their labels), no codes.
+
+    Everything comes from the facets, which take one pass over the view and
+    are checkpointed: they are a short list of distinct values.
+    """
+    values = facets(enriched).checkpoint()
+
+    def facet(name: str) -> DataFrame:
+        return values.where(F.col("facet") == name).select(F.col("value").alias(name))
+
+    sections = facet("section").agg(F.min("section").alias("section"))
+    years = facet("year").agg(F.max(F.col("year").cast("int")).alias("year"))
     regions = (
-        enriched.where(F.col("region").isNotNull())
-        .select("region")
-        .distinct()
-        .orderBy("region")
-        .limit(n_regions)
-        .agg(F.sort_array(F.collect_list("region")).alias("regions"))
+        facet("region").orderBy("region").limit(n_regions).agg(F.sort_array(F.collect_list("region")).alias("regions"))
     )
+    options = label_substances(facet("substance"), catalog)
     first_labels = options.orderBy("position").limit(n_substances).select("label")
     substances = resolve_labels(options, first_labels).agg(
         F.sort_array(F.collect_set("substance")).alias("substances")
     )
-    row = _one_row([bounds, regions, substances], ["section", "year", "regions", "substances"])
+    row = _one_row([sections, years, regions, substances], ["section", "year", "regions", "substances"])
     return row.select(
         "section",
         "year",

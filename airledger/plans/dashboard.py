@@ -26,6 +26,7 @@ from airledger.operators import enrich, reports, star
 from airledger.operators import selection as selection_ops
 from airledger.operators.selection import DISTRICT, Selection, selected_rows
 from airledger.plans import load
+from airledger.session import checkpoint_dir
 
 
 def selection_reports(enriched: DataFrame, selection: Selection, catalog: DataFrame) -> dict[str, DataFrame]:
@@ -121,7 +122,8 @@ class Dashboard:
         return selection_ops.code_options(self.enriched(), self.code_catalog())
 
     def default_selection(self) -> Selection:
-        row = selection_ops.default_selection(self.enriched(), self.substance_options()).first()
+        checkpoint_dir(self.spark)
+        row = selection_ops.default_selection(self.enriched(), self.substance_catalog()).first()
         return selection_ops.selection_from_row(row)
 
     def reports(self, selection: Selection | None = None) -> dict[str, DataFrame]:

@@ -106,8 +106,13 @@ def code_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- selection
 
 
+def dimension_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substance labels from the stored dimension alone (no scan of the facts)."""
+    return enrich.substance_catalog(tables.read_table(spark, tables_dir, tables.SUBSTANCE_TYPES))
+
+
 def substance_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sel_ops.substance_options(enriched_input(spark, tables_dir), substance_catalog_input(spark, tables_dir))
+    return sel_ops.substance_options(enriched_input(spark, tables_dir), dimension_catalog(spark, tables_dir))
 
 
 def code_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,9 +130,8 @@ def facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def default_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    enriched = enriched_input(spark, tables_dir)
-    options = sel_ops.substance_options(enriched, substance_catalog_input(spark, tables_dir))
-    return sel_ops.default_selection(enriched, options)
+    checkpoint_dir(spark)
+    return sel_ops.default_selection(enriched_input(spark, tables_dir), dimension_catalog(spark, tables_dir))
 
 
 def selected_rows(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
@@ -178,7 +182,7 @@ def annual_totals(spark: SparkSession, tables_dir: str, selection: Selection = S
 
 
 def year_over_year(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
-    return reports.year_over_year(selection_input(spark, tables_dir, selection), substance_catalog_input(spark, tables_dir))
+    return reports.year_over_year(selection_input(spark, tables_dir, selection), dimension_catalog(spark, tables_dir))
 
 
 def trend_counts(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
@@ -412,7 +416,7 @@ def selection_reports(spark: SparkSession, tables_dir: str, selection: Selection
     the report's name and the row as JSON."""
     checkpoint_dir(spark)
     enriched = enriched_input(spark, tables_dir)
-    catalog = substance_catalog_input(spark, tables_dir)
+    catalog = dimension_catalog(spark, tables_dir)
     named = dashboard.selection_reports(enriched, selection, catalog)
     long = dashboard.as_long_table(named)
     if long is None:

@@ -119,8 +119,7 @@ def test_detail_and_stats(edge):
 
 
 def test_default_selection(edge):
-    options = selection.substance_options(edge["enriched"], edge["catalog"])
-    row = selection.default_selection(edge["enriched"], options).first()
+    row = selection.default_selection(edge["enriched"], edge["catalog"]).first()
     assert (row.section, row.year, row.level) == ("1", 2022, "region")
     assert row.regions == ["North", "South"]
     assert row.substances == ["0301", "0330", "0337"]
