@@ -56,8 +56,8 @@ class Selection:
         return cond
 
 
-# The whole first section, with no other filter: the view the reports are
-# checked against and the usual starting point of the dashboard.
+# The whole first section, with no other filter: the default view of the
+# report jobs.
 SECTION_ONE = Selection(section="1")
 
 
