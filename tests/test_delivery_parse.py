@@ -35,8 +35,9 @@ def brute_force(rows):
     return out
 
 
-def test_parse_matches_csv_reader(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/delivery_lines.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_parse_matches_csv_reader(spark, data_root, folder):
+    lines = spark.read.parquet(f"{data_root}/{folder}/delivery_lines.parquet")
     expected = brute_force([tuple(r) for r in lines.select("file_name", "line_no", "line").collect()])
     got = {(r.file_name, r.line_no): tuple(r[c] for c in RAW_FIELDS) for r in parse_lines(lines).collect()}
     assert got.keys() == expected.keys()
@@ -111,8 +112,9 @@ def _year(text):
     return int(v)
 
 
-def test_file_loading_matches_brute_force(spark, sf001):
-    lines = spark.read.parquet(f"{sf001}/delivery_lines.parquet")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_loading_matches_brute_force(spark, data_root, folder):
+    lines = spark.read.parquet(f"{data_root}/{folder}/delivery_lines.parquet")
     rows = [tuple(r) for r in lines.select("file_name", "line_no", "line").collect()]
     parsed = brute_force(rows)
     widths = {}

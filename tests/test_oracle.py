@@ -1,5 +1,6 @@
 """Every query with a DuckDB statement of its result is compared with it on
-the sf0.01 tables (order-insensitive, doubles to 1e-9 relative)."""
+the sf0.01 tables and on their odd copy (order-insensitive, doubles to 1e-9
+relative)."""
 
 import math
 
@@ -16,12 +17,22 @@ TABLES = ("emission_rows", "delivery_lines", "delivery_files", "indicator_codes"
 PARAMETERS = {"selected_rows": {"selection": Selection(section="1", years=(2020, 2021, 2022))}}
 
 
+# The regular sf0.01 tables, and a copy with extra NULLs, repeated rows and
+# repeated keys.
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
@@ -33,11 +44,16 @@ def _norm(v):
     return v
 
 
-def _same(a, b):
+# Least-squares fits over large year numbers agree to about 1e-6 between
+# correct ways of forming the sums; everything else to 1e-9.
+TOLERANCE = {"emission_trend_forecast": 1e-6}
+
+
+def _same(a, b, tol=1e-9):
     if isinstance(a, float) and isinstance(b, float):
-        return a == b or abs(a - b) <= 1e-9 * max(1.0, abs(a), abs(b))
+        return a == b or abs(a - b) <= tol * max(1.0, abs(a), abs(b))
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_same(x, y, tol) for x, y in zip(a, b))
     return a == b
 
 
@@ -46,10 +62,11 @@ def _key(row):
 
 
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_matches_sql(spark, duck, sf001, name):
+def test_matches_sql(spark, duck, folder, name):
     expected = [tuple(_norm(x) for x in r) for r in duck.execute(oracle_queries()[name]).fetchall()]
-    df = getattr(queries, name)(spark, sf001, **PARAMETERS.get(name, {}))
+    df = getattr(queries, name)(spark, folder, **PARAMETERS.get(name, {}))
     got = [tuple(_norm(x) for x in r) for r in df.collect()]
     assert len(got) == len(expected)
+    tol = TOLERANCE.get(name, 1e-9)
     for g, e in zip(sorted(got, key=_key), sorted(expected, key=_key)):
-        assert _same(g, e), (g, e)
+        assert _same(g, e, tol), (g, e)
