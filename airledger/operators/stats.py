@@ -12,7 +12,7 @@ sorted by Spark's spilling window operator, locates the middle positions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import join_small
@@ -36,7 +36,7 @@ def approx_quantiles(df: DataFrame, by: str, col: str, quantiles=(0.5, 0.9, 0.99
     return out.select(by, *[F.element_at("q", i + 1).alias(n) for i, n in enumerate(names)])
 
 
-def heavy_hitters(spark: SparkSession, df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the rows, with their row counts.
 
     Counts are exact partial aggregates; only the grand total, one number,

@@ -30,15 +30,18 @@ def clean_input(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (
 
 
 def enriched_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive clean facts joined to the stored dimensions, with substance labels."""
     indicators, substances, locations = tables.dimensions(spark, tables_dir)
     return enrich.enriched_view(clean_input(spark, tables_dir), indicators, substances, locations)
 
 
 def selection_input(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """The enriched rows a selection keeps."""
     return sel_ops.selected_rows(enriched_input(spark, tables_dir), selection)
 
 
 def substance_catalog_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substance labels from the stored dimension plus the facts' unlabelled substances."""
     substance_types = tables.read_table(spark, tables_dir, tables.SUBSTANCE_TYPES)
     return enrich.substance_catalog(substance_types, clean_input(spark, tables_dir))
 
@@ -65,14 +68,17 @@ def clean_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicator_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (code, description) pairs of the clean rows."""
     return star.indicator_dim(clean_input(spark, tables_dir, extra=("indicator",)))
 
 
 def substance_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each substance's name on its first clean row in file order."""
     return star.substance_dim(clean_input(spark, tables_dir, extra=("source_type",)))
 
 
 def location_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct territory code and name combinations of the clean rows."""
     return star.location_dim(
         clean_input(spark, tables_dir, extra=("municipal_formation", "municipal_district", "region"))
     )
@@ -88,18 +94,22 @@ def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enriched_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The view every report reads: positive facts with descriptions, territories and labels."""
     return enriched_input(spark, tables_dir)
 
 
 def types_by_substance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each substance's distinct usable names in the stored dimension."""
     return enrich.types_by_substance(tables.read_table(spark, tables_dir, tables.SUBSTANCE_TYPES))
 
 
 def substance_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every substance's display label, unlabelled fact substances by their own code."""
     return substance_catalog_input(spark, tables_dir)
 
 
 def code_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each indicator code's descriptions and display label."""
     return enrich.code_catalog(tables.read_table(spark, tables_dir, tables.INDICATOR_CODES))
 
 
@@ -112,10 +122,12 @@ def dimension_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def substance_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substance choices in display order with their labels."""
     return sel_ops.substance_options(enriched_input(spark, tables_dir), dimension_catalog(spark, tables_dir))
 
 
 def code_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicator-code choices in display order with their labels."""
     codes = enrich.code_catalog(tables.read_table(spark, tables_dir, tables.INDICATOR_CODES))
     return sel_ops.code_options(enriched_input(spark, tables_dir), codes)
 
@@ -126,19 +138,23 @@ def resolve_labels(spark: SparkSession, tables_dir: str, labels: DataFrame) -> D
 
 
 def facets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sections, years, regions, substances and codes users can filter on."""
     return sel_ops.facets(enriched_input(spark, tables_dir))
 
 
 def default_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The selection shown before the user chooses anything."""
     checkpoint_dir(spark)
     return sel_ops.default_selection(enriched_input(spark, tables_dir), dimension_catalog(spark, tables_dir))
 
 
 def selected_rows(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """The enriched rows a selection keeps."""
     return selection_input(spark, tables_dir, selection)
 
 
 def selection_is_empty(spark: SparkSession, tables_dir: str, selections: dict[str, Selection]) -> DataFrame:
+    """Whether each named selection matches no rows."""
     return sel_ops.is_empty_flags(enriched_input(spark, tables_dir), selections)
 
 
@@ -146,70 +162,87 @@ def selection_is_empty(spark: SparkSession, tables_dir: str, selections: dict[st
 
 
 def kpis_region(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Headline figures of a selection at region level."""
     return reports.kpis(selection_input(spark, tables_dir, selection), "region")
 
 
 def kpis_district(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Headline figures of a selection at district (name) level."""
     return reports.kpis(selection_input(spark, tables_dir, selection), "municipal_district")
 
 
 def top_locations_region(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by region and substance label for the fifteen largest regions."""
     return reports.top_locations(selection_input(spark, tables_dir, selection), "region")
 
 
 def top_locations_district(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by district name and substance label for the fifteen largest names."""
     return reports.top_locations(selection_input(spark, tables_dir, selection), "municipal_district")
 
 
 def label_count(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Distinct substance labels in the top-regions breakdown."""
     return reports.label_count(top_locations_region(spark, tables_dir, selection))
 
 
 def by_year_substance(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by year and substance label."""
     return reports.by_year_substance(selection_input(spark, tables_dir, selection))
 
 
 def by_code(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by indicator code and description, largest first."""
     return reports.by_code(selection_input(spark, tables_dir, selection))
 
 
 def by_year_code(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by year, indicator code and description."""
     return reports.by_year_code(selection_input(spark, tables_dir, selection))
 
 
 def annual_totals(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by substance code and year."""
     return reports.annual_totals(selection_input(spark, tables_dir, selection))
 
 
 def year_over_year(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Each substance's change against its previous reported year."""
     return reports.year_over_year(selection_input(spark, tables_dir, selection), dimension_catalog(spark, tables_dir))
 
 
 def trend_counts(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Year-over-year rows that grew, declined or stayed stable (rounded change)."""
     return reports.trend_counts(year_over_year(spark, tables_dir, selection))
 
 
 def by_region(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Emissions by region, smallest first."""
     return reports.by_region(selection_input(spark, tables_dir, selection))
 
 
 def top_districts(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """The twenty largest (region, district) groups."""
     return reports.top_districts(selection_input(spark, tables_dir, selection))
 
 
 def detail_region(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Detail table at region level: tonnes and kilotonnes per group."""
     return reports.detail(selection_input(spark, tables_dir, selection), "region")
 
 
 def detail_district(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Detail table at district level: tonnes and kilotonnes per group."""
     return reports.detail(selection_input(spark, tables_dir, selection), "municipal_district")
 
 
 def substance_stats(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Sum, mean, median and maximum of detail tonnes per substance label."""
     return reports.tonnes_stats(detail_region(spark, tables_dir, selection), "substance_display")
 
 
 def code_stats(spark: SparkSession, tables_dir: str, selection: Selection = SECTION_ONE) -> DataFrame:
+    """Sum, mean, median and maximum of detail tonnes per indicator code."""
     return reports.tonnes_stats(detail_region(spark, tables_dir, selection), "code")
 
 
@@ -226,6 +259,7 @@ def flagship_top_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def section_year_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emissions and row counts for every section, year and region."""
     return reports.section_year_region_totals(enriched_input(spark, tables_dir))
 
 
@@ -243,14 +277,17 @@ def load_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered text file: load status and row counts."""
     return delivery_load.file_status(tables.delivery_lines(spark, tables_dir))
 
 
 def value_format_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered lines whose value is not a number."""
     return delivery_load.value_format_errors(tables.delivery_lines(spark, tables_dir))
 
 
 def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declared row counts against the rows actually delivered."""
     return versions.manifest_reconciliation(
         tables.delivery_files(spark, tables_dir),
         tables.emission_rows(spark, tables_dir),
@@ -262,11 +299,13 @@ def manifest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def current_file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every delivered file, the version that currently stands for it."""
     checkpoint_dir(spark)
     return versions.current_versions(tables.delivery_files(spark, tables_dir))
 
 
 def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures that a corrected file changed against the file it replaces."""
     return versions.restated_values(
         clean_input(spark, tables_dir),
         tables.delivery_files(spark, tables_dir),
@@ -275,6 +314,7 @@ def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def delivery_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reporting year, how late its figures were delivered."""
     return versions.delivery_lag(
         clean_input(spark, tables_dir),
         tables.delivery_files(spark, tables_dir),
@@ -296,6 +336,7 @@ def check_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def orphan_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean rows whose code, substance or territory the dimensions do not know."""
     return quality.orphan_rows(clean_input(spark, tables_dir), _dims_by_name(spark, tables_dir))
 
 
@@ -313,10 +354,12 @@ def profile_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact records delivered more than once and the tonnes the repeats add."""
     return quality.duplicate_records(clean_input(spark, tables_dir))
 
 
 def fanout_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much repeated dimension keys inflate report sums."""
     dims = _dims_by_name(spark, tables_dir)
     clean = clean_input(spark, tables_dir)
     enriched = enrich.enriched_view(clean, dims["indicator_codes"], dims["substance_types"], dims["location_codes"])
@@ -324,10 +367,12 @@ def fanout_inflation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def namesake_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District names used in more than one region."""
     return quality.namesake_districts(tables.read_table(spark, tables_dir, tables.LOCATION_CODES))
 
 
 def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Substance labels shared by several substance codes."""
     return quality.label_collisions(substance_catalog_input(spark, tables_dir))
 
 
@@ -335,26 +380,32 @@ def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def region_yoy_by_substance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every substance's year-over-year change in every region."""
     return trends.region_yoy_by_substance(enriched_input(spark, tables_dir))
 
 
 def substance_share_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each substance's share of its region's yearly emissions."""
     return trends.substance_share_by_region(enriched_input(spark, tables_dir))
 
 
 def territory_rank_in_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories ranked within their region and year."""
     return trends.territory_rank_in_region(enriched_input(spark, tables_dir))
 
 
 def cumulative_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of each region's emissions over the years."""
     return trends.cumulative_region_totals(enriched_input(spark, tables_dir))
 
 
 def emission_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Straight-line trend and next-year forecast per region and substance."""
     return trends.emission_trend_forecast(enriched_input(spark, tables_dir))
 
 
 def year_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territory and substance series with missing years."""
     return trends.year_coverage_gaps(clean_input(spark, tables_dir))
 
 
@@ -364,20 +415,24 @@ def territory_profile_clusters(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_distinct_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of territories reporting each substance."""
     return stats.approx_distinct(clean_input(spark, tables_dir), "substance", "oktmo_code", "territories")
 
 
 def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of values per substance."""
     positive = clean_input(spark, tables_dir).where(F.col("value") > 0)
     return stats.approx_quantiles(positive, "substance", "value")
 
 
 def approx_heavy_territories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Territories holding at least one percent of the clean rows."""
     located = clean_input(spark, tables_dir).where(F.col("oktmo_code").isNotNull())
-    return stats.heavy_hitters(spark, located, "oktmo_code", share=0.01)
+    return stats.heavy_hitters(located, "oktmo_code", share=0.01)
 
 
 def value_outliers_mad(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values far from their substance's median, in median absolute deviations."""
     positive = clean_input(spark, tables_dir).where(F.col("value") > 0)
     return stats.mad_outliers(positive, "substance", "value")
 
