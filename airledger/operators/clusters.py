@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.numeric import as_double, exact_sum
+from airledger.session import stage
 
 DEFAULT_CLUSTERS = 6
 SEED = 20240601
@@ -37,9 +38,9 @@ def territory_clusters(enriched: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int
     columns = [c for c in wide.columns if c != "oktmo_code"]
     renamed = wide.select("oktmo_code", *[F.col(f"`{c}`").alias(f"s{i}") for i, c in enumerate(columns)])
     features = VectorAssembler(inputCols=[f"s{i}" for i in range(len(columns))], outputCol="features").transform(renamed)
-    # One row per territory: checkpointed so the fit's many passes reread it
+    # One row per territory: written once so the fit's many passes reread it
     # instead of recomputing it from the facts.
-    features = features.select("oktmo_code", "features").checkpoint()
+    features = stage(features.select("oktmo_code", "features"), "profiles")
     n = features.count()
     model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
     assigned = model.transform(features).select("oktmo_code", F.col("cluster").cast("int").alias("cluster"))

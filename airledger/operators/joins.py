@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.session import stage
+
 # Rows up to which a side is broadcast to every task.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -40,6 +42,14 @@ def join_small(
     on,
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
+    materialize: bool = False,
 ) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only behind a size check."""
+    """Join ``big`` with ``small``, broadcasting ``small`` only behind a size check.
+
+    With ``materialize``, ``small`` is first written to the shared
+    checkpoint folder: worth it when it is an aggregate over large data,
+    which the size check and the join would otherwise both compute.
+    """
+    if materialize:
+        small = stage(small, "small-side")
     return big.join(small_side(small, max_rows), on, how)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airledger.operators.enrich import NO_DESCRIPTION
 from airledger.operators.joins import join_small
+from airledger.session import stage
 
 REGION = "region"
 DISTRICT = "municipal_district"
@@ -156,9 +157,9 @@ def default_selection(enriched: DataFrame, catalog: DataFrame, n_regions: int =
     option position (resolved through their labels), no codes.
 
     Everything comes from the facets, which take one pass over the view and
-    are checkpointed: they are a short list of distinct values.
+    are written once to the shared folder: a short list of distinct values.
     """
-    values = facets(enriched).checkpoint()
+    values = stage(facets(enriched), "facets")
 
     def facet(name: str) -> DataFrame:
         return values.where(F.col("facet") == name).select(F.col("value").alias(name))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.joins import join_small
+from airledger.session import stage
 
 # Relative standard deviation of the distinct-count sketch: estimates land
 # within a few percent of the exact count.
@@ -80,16 +81,20 @@ def mad_outliers(rows: DataFrame, key: str = "substance", col: str = "value", fa
 
     Both medians come from one table of (group, value, copies): the deviation
     of a distinct value has the same multiplicity as the value. The rows are
-    read twice in all: once for that table and once to flag them.
+    read twice in all: once for that table and once to flag them. Needs the
+    shared checkpoint folder.
     """
-    counts = rows.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n"))
-    medians = weighted_median(counts, [key], col, "n", "median")
+    # The per-(group, value) counts feed both medians; they are written once
+    # to the shared folder, and so are the per-group results the joins
+    # broadcast.
+    counts = stage(rows.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n")), "counts")
+    medians = stage(weighted_median(counts, [key], col, "n", "median"), "medians")
     deviations = join_small(counts, medians, key, "inner").select(
         key, F.abs(F.col(col) - F.col("median")).alias("deviation"), "n"
     )
     mads = weighted_median(deviations.groupBy(key, "deviation").agg(F.sum("n").alias("n")), [key], "deviation", "n", "mad")
-    limits = join_small(medians, mads, key, "inner").where(F.col("mad") > 0)
-    flagged = join_small(rows, limits, key, "inner")
+    limits = join_small(medians, mads, key, "inner", materialize=True).where(F.col("mad") > 0)
+    flagged = join_small(rows, limits, key, "inner", materialize=True)
     return flagged.where(F.abs(F.col(col) - F.col("median")) > F.lit(factor) * F.col("mad")).select(
         "source_file", "line_no", key, col, "median", "mad"
     )

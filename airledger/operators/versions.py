@@ -5,7 +5,8 @@ turn, so the figure that stands for a file is found by following the chain
 to its end. Chains are followed with pointer jumping: every round joins the
 per-file table with itself and doubles the distance covered, so a chain of
 length L takes about log2(L) rounds, each a distributed join. The per-file
-table is checkpointed between rounds to keep the plan short.
+table is written to the shared checkpoint folder between rounds to keep the
+plan short.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numeric import as_double, exact_sum
 from airledger.operators.joins import join_small
+from airledger.session import stage
 
 MAX_ROUNDS = 64
 
@@ -54,7 +56,7 @@ def current_versions(files: DataFrame, checkpoint: bool = True) -> DataFrame:
     )
     for _ in range(MAX_ROUNDS):
         if checkpoint:
-            state = state.checkpoint()
+            state = stage(state, "file-versions")
         ahead = state.select(
             F.col("file_name").alias("target"), F.col("target").alias("next_target"), F.col("hops").alias("next_hops")
         )

@@ -11,7 +11,7 @@ Which reports apply depends on the selection:
   code with two or more years;
 * region level: totals by region; district level: the top districts.
 
-The selected rows are checkpointed once (to the shared checkpoint folder) and
+The selected rows are written once (to the shared checkpoint folder) and
 every report reads them, so the source tables are scanned once however many
 reports apply.
 """
@@ -26,12 +26,12 @@ from airledger.operators import enrich, reports, star
 from airledger.operators import selection as selection_ops
 from airledger.operators.selection import DISTRICT, Selection, selected_rows
 from airledger.plans import load
-from airledger.session import checkpoint_dir
+from airledger.session import checkpoint_dir, stage
 
 
 def selection_reports(enriched: DataFrame, selection: Selection, catalog: DataFrame) -> dict[str, DataFrame]:
     """Name -> report DataFrame for ``selection``; empty when nothing matches."""
-    sel = selected_rows(enriched, selection).checkpoint()
+    sel = stage(selected_rows(enriched, selection), "selection")
     if sel.isEmpty():
         return {}
     level = selection.level_column

@@ -58,11 +58,14 @@ def failed_files(parsed: DataFrame, widths: DataFrame, rules: CleanRules = DEFAU
 
 
 def load_files(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
-    """Clean rows of every delivered file that does not fail."""
+    """Clean rows of every delivered file that does not fail. Needs the
+    shared checkpoint folder."""
     widths = headers(lines)
     parsed = parse_lines(lines, widths)
     failed = failed_files(parsed, widths, rules)
-    good = join_small(parsed, failed.select("file_name"), "file_name", "left_anti")
+    # The failing files are an aggregate over all lines: checkpointed once,
+    # then counted and broadcast from the checkpoint.
+    good = join_small(parsed, failed.select("file_name"), "file_name", "left_anti", materialize=True)
     # Failing files are gone, so no remaining row can hold a broken value.
     return clean_rows(good, keys=("file_name", "line_no"), rules=rules, fail_on_bad_value=False)
 

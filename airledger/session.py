@@ -6,7 +6,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins and
 # shuffle sizes at run time and splits skewed join partitions.
@@ -50,3 +50,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared checkpoint folder for one run's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a new folder under the shared
+    checkpoint folder and read it back.
+
+    Cuts the lineage like ``checkpoint()``, but computes ``df`` only once
+    (a reliable RDD checkpoint computes it a second time to save it), and a
+    lost executor costs nothing: the table is already in shared storage.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
