@@ -30,3 +30,23 @@ def test_streamed_files_equal_batch_load(spark, sf0001, scratch_dir):
     batch = load_files(spark.read.parquet(f"{sf0001}/delivery_lines.parquet"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_running_totals_restart_without_double_counting(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    rows = spark.read.parquet(f"{sf0001}/emission_rows.parquet")
+    incoming = f"{scratch_dir}/incoming"
+    files = sorted(r[0] for r in rows.select("source_file").distinct().collect())
+    half = files[: len(files) // 2]
+    dims = tuple(spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("indicator_codes", "substance_types", "location_codes"))
+    table, checkpoint = f"{scratch_dir}/totals", f"{scratch_dir}/checkpoint"
+    rows.where(rows.source_file.isin(half)).write.parquet(f"{incoming}/part1")
+    ingest.running_region_year_totals(ingest.read_stream(spark, incoming + "/*"), dims, table, checkpoint).awaitTermination()
+    rows.where(~rows.source_file.isin(half)).write.parquet(f"{incoming}/part2")
+    ingest.running_region_year_totals(ingest.read_stream(spark, incoming + "/*"), dims, table, checkpoint).awaitTermination()
+    ingest.running_region_year_totals(ingest.read_stream(spark, incoming + "/*"), dims, table, checkpoint).awaitTermination()
+    got = {(r.region, r.year): (round(r.value, 6), r.rows) for r in spark.read.parquet(table).collect()}
+    batch = queries.section_year_region_totals(spark, sf0001).groupBy("region", "year").agg(
+        F.sum("value").alias("value"), F.sum("rows").alias("rows"))
+    assert got == {(r.region, r.year): (round(r.value, 6), r.rows) for r in batch.collect()}
