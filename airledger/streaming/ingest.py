@@ -32,6 +32,11 @@ from airledger.plans.delivery_load import file_status, load_files
 
 FILE_BUCKETS = 64
 
+LOADED_ROWS_SCHEMA = (
+    "file_name string, line_no bigint, section string, code string, substance string, "
+    "oktmo_code string, year int, value double, batch int"
+)
+
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
@@ -139,7 +144,8 @@ def streamed_file_rows(spark: SparkSession, root: str) -> DataFrame:
     rows from that batch when it loaded."""
     status = spark.read.parquet(_path(root, "status"))
     latest = status.groupBy("file_name").agg(F.max("batch").alias("batch"))
-    rows = spark.read.parquet(_path(root, "rows"))
+    # Explicit schema: when no file has loaded yet the folder holds no data file.
+    rows = spark.read.schema(LOADED_ROWS_SCHEMA).parquet(_path(root, "rows"))
     current = rows.join(latest, ["file_name", "batch"], "left_semi")
     return current.select("file_name", "line_no", "section", "code", "substance", "oktmo_code", "year", "value")
 

@@ -50,3 +50,18 @@ def test_running_totals_restart_without_double_counting(spark, sf0001, scratch_d
     batch = queries.section_year_region_totals(spark, sf0001).groupBy("region", "year").agg(
         F.sum("value").alias("value"), F.sum("rows").alias("rows"))
     assert got == {(r.region, r.year): (round(r.value, 6), r.rows) for r in batch.collect()}
+
+
+def test_file_lines_arriving_split_and_out_of_order(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(f"{sf0001}/delivery_lines.parquet")
+    incoming = f"{scratch_dir}/incoming"
+    # Odd lines (the headers among them) arrive after the even ones.
+    lines.where(lines.line_no % 2 == 0).write.parquet(f"{incoming}/part1")
+    root, checkpoint = f"{scratch_dir}/state", f"{scratch_dir}/checkpoint"
+    ingest.load_streamed_files(ingest.read_stream(spark, incoming + "/*"), root, checkpoint).awaitTermination()
+    lines.where(lines.line_no % 2 == 1).write.parquet(f"{incoming}/part2")
+    ingest.load_streamed_files(ingest.read_stream(spark, incoming + "/*"), root, checkpoint).awaitTermination()
+    got = ingest.streamed_file_rows(spark, root)
+    expected = load_files(lines)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
