@@ -3,6 +3,7 @@ job outputs."""
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,7 +40,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return configured
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="airledger-checkpoint-")
     spark.sparkContext.setCheckpointDir(configured)
@@ -52,6 +53,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders staged by this process and not yet deleted, in the order made.
+_staged: dict[str, None] = {}
+
+
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet to a new folder under the shared
     checkpoint folder and read it back.
@@ -59,8 +64,33 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     Cuts the lineage like ``checkpoint()``, but computes ``df`` only once
     (a reliable RDD checkpoint computes it a second time to save it), and a
     lost executor costs nothing: the table is already in shared storage.
+    The folder stays while results may still read it; ``release_staged``
+    deletes it.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
+    _staged[path] = None
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def staged_paths() -> list[str]:
+    """The staged folders that still exist, oldest first; a mark for ``release_staged``."""
+    return list(_staged)
+
+
+def release_staged(spark: SparkSession, keep: list[str] | tuple[str, ...] = ()) -> None:
+    """Delete the folders this process staged, except those in ``keep``.
+
+    Call it once the results built on them are written or collected: a
+    DataFrame that still reads a deleted folder fails.
+    """
+    for path in [p for p in _staged if p not in keep]:
+        delete_folder(spark, path)
+        del _staged[path]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
