@@ -1,8 +1,8 @@
 """A text quality classifier: logistic regression over hashed word n-grams.
 
 Words are runs of letters and digits or runs of other visible signs, so marks
-glued to words count as words of their own. Single words and pairs are hashed to
-a fixed number of weights. Training follows the regularised leader (FTRL-Proximal,
+glued to words count as words of their own. Single words, pairs and words said
+again at once are hashed to a fixed number of weights. Training follows the regularised leader (FTRL-Proximal,
 one update per document); each trainer task learns from a few thousand documents
 and the weights are averaged. A score is a sparse dot product.
 """
@@ -26,14 +26,17 @@ WEIGHTS = 1 << 18
 #: also bounds the labels sent to every task.
 TRAINING_DOCUMENTS = 200_000
 DOCUMENTS_PER_TRAINER = 5_000
-PASSES = 4
-ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.1
+PASSES = 8
+ALPHA, BETA, L1, L2 = 2.0, 1.0, 0.02, 0.01
+#: Stands for a word that was said one or two words before.
+AGAIN = np.uint64(1)
 
 
 def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Weight numbers and values of a text; the values have length one, plus the constant."""
     hashes = word_hashes(WORD.findall(text.lower()))
-    grams = np.concatenate([hashes, mix(hashes[:-1] * SPREAD + hashes[1:])])
+    again = int((hashes[1:] == hashes[:-1]).sum() + (hashes[2:] == hashes[:-2]).sum())
+    grams = np.concatenate([hashes, mix(hashes[:-1] * SPREAD + hashes[1:]), np.full(again, AGAIN)])
     index, counts = np.unique((grams % np.uint64(WEIGHTS - 1)).astype(np.int32), return_counts=True)
     values = np.log1p(counts)
     values /= max(1e-9, np.sqrt((values**2).sum()))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.llm.exact_dedup import exact_duplicates
+from airledger.llm.language_model import score_documents
 from airledger.llm.mixing import mix_documents
 from airledger.llm.near_dedup import near_duplicates
 from airledger.llm.packing import pack_documents
@@ -66,3 +67,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts and the one of each group that stays."""
     return exact_duplicates(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents; a seventh of the ids is held out from learning."""
+    docs = _table(spark, folder, "documents")
+    return score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
