@@ -32,7 +32,7 @@ RANGE_ROWS = 500_000
 #: Texts hashed before a run is closed, which bounds a task's memory.
 RUN_ROWS = 1_000_000
 
-ENTRY = np.dtype([("d0", ">u8"), ("d1", ">u8"), ("d2", ">u8"), ("d3", ">u8"), ("id", "<i8"), ("size", "<i8")])
+ENTRY = np.dtype([("d0", "<u8"), ("d1", "<u8"), ("d2", "<u8"), ("d3", "<u8"), ("id", "<i8"), ("size", "<i8")])
 DIGEST = ["d0", "d1", "d2", "d3"]
 RUN_SCHEMA = "digest_range int, run long, entries binary"
 
@@ -45,13 +45,13 @@ def merge_runs(runs: list[np.ndarray], largest: bool) -> np.ndarray:
     rows = np.concatenate(runs)
     if not len(rows):
         return rows
-    heads = rows["d0"].astype(np.uint64)
+    heads = rows["d0"]
     order = np.argsort(heads, kind="stable")
     heads = heads[order]
     if (same := heads[1:] == heads[:-1]).any():
         a, b = rows[order[1:]][same], rows[order[:-1]][same]
         if any((a[d] != b[d]).any() for d in DIGEST[1:]):  # equal heads, other digests: order by all bytes
-            order = np.lexsort([rows[d].astype(np.uint64) for d in reversed(DIGEST)])
+            order = np.lexsort([rows[d] for d in reversed(DIGEST)])
     rows = rows[order]
     new = np.ones(len(rows), bool)
     new[1:] = np.any([rows[d][1:] != rows[d][:-1] for d in DIGEST], axis=0)
@@ -91,7 +91,7 @@ def duplicate_groups(digests: DataFrame, keep: str = "largest") -> DataFrame:
 
         def close() -> pa.RecordBatch:
             run = merge_runs(waiting, largest)
-            at = (run["d0"].astype(np.uint64) >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+            at = (run["d0"] >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
             cuts = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(cuts))
             blocks = [run[cuts[k] : cuts[k + 1]].tobytes() for k in full]

@@ -34,8 +34,8 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 1.0
 #: Gibbs sweeps, and the first of them that count towards the averages.
 SWEEPS, BURN_IN = 5, 2
 #: Tokens of a chunk and word pairs of a context task; both bound a task's memory.
-CHUNK_TOKENS = 4_000_000
-TASK_PAIRS = 3_000_000
+CHUNK_TOKENS = 2_000_000
+TASK_PAIRS = 2_000_000
 #: Contexts with at least this share of all tokens are split over tasks.
 HOT_SHARE = 0.001
 
