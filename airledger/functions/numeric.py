@@ -6,9 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Fixed-point type used to add tonnes exactly. Ten decimals are far below any
-# reported precision and 28 integer digits leave room for any realistic total.
+# Fixed-point type used to add tonnes exactly.
 EXACT = DecimalType(38, 10)
+# Values below this add up in EXACT without overflow, however many rows there are.
+EXACT_BELOW = 1e17
 
 TREND_GROWTH = "growth"
 TREND_DECLINE = "decline"
@@ -19,14 +20,18 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def exact(col: Column | str) -> Column:
-    """A double as a fixed-point decimal, so sums do not depend on order."""
-    return _col(col).cast(EXACT)
-
-
 def exact_sum(col: Column | str) -> Column:
-    """Sum of doubles as a fixed-point decimal (order independent)."""
-    return F.sum(exact(col))
+    """Sum of doubles that does not depend on their order.
+
+    Values are added as fixed-point decimals. What that form cannot hold (digits
+    beyond the tenth decimal, very large or infinite values, NaN) is added as
+    doubles; it is zero for amounts as people report them.
+    """
+    value = _col(col)
+    fits = F.abs(value) < F.lit(EXACT_BELOW)
+    fixed = F.when(fits, value).cast(EXACT)
+    rest = F.when(fits, value - fixed.cast("double")).otherwise(value)
+    return F.coalesce(F.sum(fixed).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def as_double(col: Column | str) -> Column:

@@ -1,55 +1,22 @@
-"""Joins against a side whose size is checked before it is broadcast.
-
-A side is broadcast only when a count proves it small. Otherwise the join is
-left to the planner: a shuffle join, which adaptive execution may still turn
-into a broadcast or split where one key is hot.
-"""
+"""Joins against a side that is usually small."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airledger.session import stage
 
-# Rows up to which a side is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most one more).
-
-    The answer is remembered per logical plan for the session's lifetime, so
-    a dimension read again by the next query is not counted again.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", materialize: bool = False) -> DataFrame:
+    """Join ``big`` with ``small`` and let the planner choose how.
 
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "left",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    materialize: bool = False,
-) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only behind a size check.
+    It broadcasts ``small`` if its size in bytes, as known from its files or
+    measured by adaptive execution while the query runs, is below the session's
+    limit, and shuffles otherwise. So a side that grows is never broadcast on the
+    word of an earlier check.
 
-    With ``materialize``, ``small`` is first written to the shared
-    checkpoint folder: worth it when it is an aggregate over large data,
-    which the size check and the join would otherwise both compute.
+    With ``materialize``, ``small`` is first written to the shared checkpoint
+    folder: worth it when it is an aggregate over large data, whose size is known
+    only once it is computed.
     """
-    if materialize:
-        small = stage(small, "small-side")
-    return big.join(small_side(small, max_rows), on, how)
+    return big.join(stage(small, "small-side") if materialize else small, on, how)

@@ -54,7 +54,7 @@ def kpis(sel: DataFrame, level: str = "region") -> DataFrame:
         F.count_distinct("year").alias("years"),
     )
     return agg.select(
-        kilotonnes(as_double(F.coalesce("total", F.lit(0).cast("decimal(38,10)")))).alias("total_kt"),
+        kilotonnes(as_double(F.coalesce("total", F.lit(0.0)))).alias("total_kt"),
         F.when(F.col("locations") > 0, kilotonnes(as_double("located") / F.col("locations"))).alias("mean_kt"),
         F.col("locations").cast("bigint").alias("locations"),
         F.col("years").cast("bigint").alias("years"),

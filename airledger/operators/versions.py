@@ -18,8 +18,6 @@ from airledger.functions.numeric import as_double, exact_sum
 from airledger.operators.joins import join_small
 from airledger.session import stage
 
-MAX_ROUNDS = 64
-
 
 def successors(files: DataFrame) -> DataFrame:
     """``(file_name, successor)`` for every file that has been replaced.
@@ -54,7 +52,7 @@ def current_versions(files: DataFrame, checkpoint: bool = True) -> DataFrame:
         F.coalesce("successor", "file_name").alias("target"),
         F.when(F.col("successor").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("hops"),
     )
-    for _ in range(MAX_ROUNDS):
+    while True:
         if checkpoint:
             state = stage(state, "file-versions")
         ahead = state.select(

@@ -9,11 +9,12 @@ per-file verdict is an aggregate by ``file_name``, partial on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators.clean import DEFAULT_RULES, CleanRules, classify, clean_rows, tokens_to_null
 from airledger.operators.joins import join_small
+from airledger.plans.file_store import FileStore
 from airledger.sources.delivery import MIN_WIDTH, headers, parse_lines
 
 STATUS_TOO_FEW_COLUMNS = "too_few_columns"
@@ -70,6 +71,17 @@ def load_files(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame
     return clean_rows(good, keys=("file_name", "line_no"), rules=rules, fail_on_bad_value=False)
 
 
+def load_into(spark: SparkSession, lines: DataFrame, root: str, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
+    """Load the files that the store at ``root`` has not seen and return all its
+    fact rows. Failing files go on record with their reason and are not retried."""
+    store = FileStore(spark, root)
+    new = store.new(lines, "file_name")
+    rows = load_files(new, rules)
+    status = file_status(new, rules).select("file_name", "status")
+    store.append({"facts": rows}, status)
+    return store.read("facts", rows)
+
+
 def file_status(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
     """Per delivered file: load status, rows parsed and rows loaded.
 

@@ -3,12 +3,12 @@
 Order of work, chosen so that a failure leaves earlier tables intact:
 
 1. One scan of the delivered rows classifies and types every complete row
-   and stages them (``_staging/complete``). A non-numeric value fails here,
-   before any table of the schema is touched.
+   and stages them outside the output folder. A non-numeric value fails here,
+   before anything is written there.
 2. The fact table is written partitioned by ``year``; a range partitioning
-   on (year, section, code, substance) splits a large year over many files
-   and sorts rows so Parquet min/max statistics skip row groups on the
-   report filters.
+   on (year, section, code, substance, territory, a hash of the row) splits a
+   large year, and any frequent combination in it, over many files and sorts
+   rows so Parquet min/max statistics skip row groups on the report filters.
 3. The three dimensions are written from the same staged rows.
 4. References are checked on the tables as written.
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from airledger.operators import quality, star
 from airledger.operators.clean import DEFAULT_RULES, CleanRules, classify, tokens_to_null
 from airledger.functions.text import parse_year
+from airledger.session import release_staged, stage, staged_paths
 
 FACT_LAYOUT = ("year", "section", "code", "substance")
 STAGED_TEXT = (
@@ -56,10 +57,6 @@ class StarPaths:
     def table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    @property
-    def staging(self) -> str:
-        return self.table("_staging/complete")
-
 
 def stage_complete_rows(
     raw: DataFrame, rules: CleanRules = DEFAULT_RULES, keys: tuple[str, ...] = ("source_file", "line_no")
@@ -87,9 +84,10 @@ def stage_complete_rows(
 
 def write_fact(fact: DataFrame, path: str) -> None:
     (
-        fact.repartitionByRange(*FACT_LAYOUT)
+        fact.repartitionByRange(*FACT_LAYOUT, "oktmo_code", F.xxhash64(*fact.columns))
         .sortWithinPartitions(*FACT_LAYOUT, "oktmo_code")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")  # years that are gone go from the table too
         .partitionBy("year")
         .parquet(path)
     )
@@ -128,8 +126,8 @@ def run_load(
     delivered row and order rows as in their files (for rows read straight
     from files, :data:`airledger.sources.csv_files.ORDER_KEY`)."""
     paths = StarPaths(out_dir)
-    stage_complete_rows(raw, keys=keys).write.mode("overwrite").parquet(paths.staging)
-    staged = spark.read.parquet(paths.staging)
+    earlier = staged_paths()
+    staged = stage(stage_complete_rows(raw, keys=keys), "complete-rows")
     clean = staged.where(F.col("is_clean"))
 
     write_fact(star.fact(clean), paths.table(star.FACT_TABLE))
@@ -157,6 +155,7 @@ def run_load(
         orphans["oktmo_code"],
         "COMPLETED",
     )
+    release_staged(spark, keep=earlier)
     return spark.createDataFrame([summary], SUMMARY_SCHEMA)
 
 

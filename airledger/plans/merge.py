@@ -1,99 +1,34 @@
 """Incremental maintenance of the fact table as corrected files arrive.
 
-Files are applied in delivery order (``delivered_at``, then ``file_name``;
-files missing from the manifest first), a few at a time. Applying a batch
-appends its rows and records, as tombstones, the files that the batch's files
-replace. The current table is the appended rows minus tombstoned files: a
-merge-on-read layout that only ever appends, so applying a batch costs its
-own size, not the table's.
-
-Store layout under ``root``::
-
-    incoming/batch=k   clean rows of the files of batch k (staged once)
-    rows/batch=k       rows appended by batch k
-    deleted/batch=k    files whose rows batch k removes
-    applied/batch=k    files batch k applied; written last, marks k as done
-
-Each batch overwrites only its own partitions, so a batch that was stopped
-halfway is simply redone, and batches marked done are skipped on a rerun:
-no file is applied twice.
+Each run appends the rows of files that are new since the last one, in a single
+write, and records the files that have been replaced. The current table is the
+appended rows without those of replaced files: a merge-on-read layout, so a run
+costs its own size and not the table's. Who replaces whom follows from delivery
+times alone, so the result is the same whichever files arrive first.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from airledger.operators.joins import join_small
 from airledger.operators.versions import successors
+from airledger.plans.file_store import FileStore
 
-DEFAULT_FILES_PER_BATCH = 8
-
-
-def _path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
-
-
-def _write_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
-
-
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def batch_plan(files: DataFrame, clean: DataFrame, files_per_batch: int = DEFAULT_FILES_PER_BATCH) -> DataFrame:
-    """``(file_name, batch)`` in application order.
-
-    The manifest holds one row per delivered file, so numbering it with one
-    ordered window is a small, file-level step.
-    """
-    listed = files.select("file_name", F.lit(1).alias("listed"), "delivered_at")
-    unlisted = join_small(
-        clean.select(F.col("source_file").alias("file_name")).distinct(), files.select("file_name"), "file_name", "left_anti"
-    ).select("file_name", F.lit(0).alias("listed"), F.lit(None).cast("timestamp").alias("delivered_at"))
-    order = Window.orderBy("listed", "delivered_at", "file_name")
-    numbered = listed.unionByName(unlisted).withColumn("n", F.row_number().over(order))
-    return numbered.select("file_name", F.floor((F.col("n") - 1) / files_per_batch).cast("int").alias("batch"))
-
-
-def merge_corrected(
-    spark: SparkSession,
-    clean: DataFrame,
-    files: DataFrame,
-    root: str,
-    files_per_batch: int = DEFAULT_FILES_PER_BATCH,
-) -> DataFrame:
-    """Apply all files batch by batch into the store at ``root``; return the
-    current fact rows."""
-    plan = batch_plan(files, clean, files_per_batch)
-    plan.write.mode("overwrite").parquet(_path(root, "plan"))
-    plan = spark.read.parquet(_path(root, "plan"))
-    incoming = join_small(clean, plan.withColumnRenamed("file_name", "source_file"), "source_file", "inner")
-    _write_batch(incoming, _path(root, "incoming"))
-
-    # Who replaces whom: X's rows go when its successor is applied.
-    succ = successors(files).select(F.col("file_name").alias("replaced"), F.col("successor").alias("file_name"))
-    removals = join_small(succ, plan, "file_name", "inner").select(F.col("replaced").alias("source_file"), "batch")
 
-    done = {r["batch"] for r in _read(spark, _path(root, "applied"), "file_name string, batch int").select("batch").distinct().collect()}
-    batches = sorted(r["batch"] for r in plan.select("batch").distinct().collect())
-    staged = spark.read.parquet(_path(root, "incoming"))
-    for k in batches:
-        if k in done:
-            continue
-        _write_batch(staged.where(F.col("batch") == k), _path(root, "rows"))
-        _write_batch(removals.where(F.col("batch") == k), _path(root, "deleted"))
-        _write_batch(plan.where(F.col("batch") == k), _path(root, "applied"))
-    return current_table(spark, root, clean)
+def merge_corrected(spark: SparkSession, clean: DataFrame, files: DataFrame, root: str) -> DataFrame:
+    """Take in the files of ``clean`` that the store at ``root`` lacks and return
+    the current fact rows. ``files`` is the manifest known so far."""
+    store = FileStore(spark, root)
+    replaced = successors(files).select(F.col("file_name").alias("source_file"))
+    new = store.new(clean, "source_file")
+    names = new.select(F.col("source_file").alias("file_name"), F.lit("applied").alias("status")).distinct()
+    store.append({"rows": new, "replaced": replaced}, names)
+    return current_table(store, clean, replaced)
 
 
-def current_table(spark: SparkSession, root: str, like: DataFrame) -> DataFrame:
-    """Appended rows without the rows of tombstoned files, with the columns of ``like``."""
-    rows = _read(spark, _path(root, "rows"), like.schema)
-    deleted = _read(spark, _path(root, "deleted"), "source_file string, batch int").select("source_file").distinct()
-    return join_small(rows, deleted, "source_file", "left_anti").select(*like.columns)
+def current_table(store: FileStore, like: DataFrame, replaced: DataFrame) -> DataFrame:
+    """Stored rows without those of replaced files, with the columns of ``like``."""
+    gone = store.read("replaced", replaced).distinct()
+    return join_small(store.read("rows", like), gone, "source_file", "left_anti").select(*like.columns)

@@ -271,10 +271,11 @@ def parse_delivery_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.parse_lines(tables.delivery_lines(spark, tables_dir))
 
 
-def load_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows of every delivered text file whose load does not fail."""
-    checkpoint_dir(spark)
-    return delivery_load.load_files(tables.delivery_lines(spark, tables_dir))
+def load_delivery_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load every delivered text file that the store lacks, one run per file;
+    return the fact rows of all files that did not fail."""
+    store = store_dir or work_dir(spark, "delivered-fact")
+    return delivery_load.load_into(spark, tables.delivery_lines(spark, tables_dir), store)
 
 
 def delivery_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,9 +22,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 from airledger.operators.joins import join_small
 from airledger.sources.tables import RAW_FIELDS
 
-# Fields read per line; a wider line is still recognised as too wide for a
-# fourteen-field header.
-MAX_FIELDS = 64
 # Stands for NULL in the reader so that empty fields stay empty text.
 _NO_NULL_TEXT = "\u0000"
 
@@ -35,8 +32,22 @@ def _schema(n: int) -> StructType:
     return StructType([StructField(f"f{i}", StringType()) for i in range(n)])
 
 
-def read_delivered_csv(spark: SparkSession, path: str, max_fields: int = MAX_FIELDS) -> DataFrame:
+def _fields_to_read(spark: SparkSession, path: str) -> int:
+    """One more than the widest header has, so that every over-long line shows."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("row_id"),
+        "value",
+    )
+    heads = lines.where("block_start = 0").groupBy("source_file").agg(F.min_by("value", "row_id").alias("head"))
+    separators = F.length("head") - F.length(F.replace("head", F.lit(";")))
+    return max(heads.agg(F.max(separators)).first()[0] or 0, len(RAW_FIELDS)) + 2
+
+
+def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
     """Rows of the fourteen raw fields of every kept line, with the order key."""
+    max_fields = _fields_to_read(spark, path)
     lines = (
         spark.read.schema(_schema(max_fields))
         .option("sep", ";")

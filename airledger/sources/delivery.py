@@ -5,8 +5,8 @@ Line 1 of a file is its header; its field count is the file's width. Other
 lines are split at ``;`` outside double quotes, with the usual quoting
 rules (quotes around a field removed, a doubled quote inside standing for
 one). Lines are parsed where they lie: the header width reaches them by a
-join on ``file_name`` whose small side (one row per file) is broadcast
-behind a size check, so no file is ever gathered into one task.
+join on ``file_name`` whose small side has one row per file, so no file is ever
+gathered into one task.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ from airledger.sources.tables import RAW_FIELDS
 MIN_WIDTH = len(RAW_FIELDS)
 
 # One field after a ';' separator (a ';' is put before the whole line):
-# either a quoted field that ends at the next separator or the line's end, or
-# plain text up to the next separator.
-FIELD_PATTERN = r';("(?:[^"]|"")*"(?=;|$)|[^;]*)'
+# either a quoted part, whose end may be missing, with any text up to the next
+# separator, or plain text. The repetitions never give back what they matched,
+# so fields of any length are read without recursion.
+FIELD_PATTERN = r';("[^"]*+(?:""[^"]*+)*+(?:"[^;]*+)?|[^;]*+)'
+QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -37,11 +39,10 @@ def split_fields(text: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """A field's value: surrounding quotes removed, doubled quotes undone,
-    and NULL for an empty field."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    value = F.when(quoted, inner).otherwise(field)
+    """A field's value: quotes around it removed, doubled quotes inside undone,
+    text after the closing quote kept, and NULL for an empty field."""
+    inner = F.replace(F.regexp_extract(field, QUOTED, 1), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED, 2))).otherwise(field)
     return F.when(value != F.lit(""), value)
 
 

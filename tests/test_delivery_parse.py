@@ -1,12 +1,13 @@
 """Parsing delivered text lines, checked against Python's csv reader row by row."""
 
 import csv
+import io
 
 import pytest
 from pyspark.sql import functions as F
 
 from airledger.plans.delivery_load import file_status, load_files, value_format_errors
-from airledger.sources.delivery import parse_lines
+from airledger.sources.delivery import parse_lines, split_fields, unquote
 from airledger.sources.tables import RAW_FIELDS
 
 
@@ -165,3 +166,12 @@ def test_strict_cleaning_ignores_skipped_lines(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
     cleaned = clean_rows(parse_lines(lines), keys=("file_name", "line_no")).collect()
     assert [(r.file_name, r.line_no, r.value) for r in cleaned] == [("f", 2, 1.5)]
+
+
+def test_long_and_open_quotes(spark):
+    # Made-up fields, read as Python's csv module reads them.
+    fields = ['"' + "x" * 100_000 + '"', '"a;b"c', '"a""b" "c"', 'a"b"', '""', '"open;to the end']
+    line = ";".join(fields)
+    parsed = spark.createDataFrame([(line,)], "line string").select(F.transform(split_fields(F.col("line")), unquote).alias("f")).first().f
+    expected = next(csv.reader(io.StringIO(line, newline=""), delimiter=";"))
+    assert parsed == [value or None for value in expected]

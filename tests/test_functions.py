@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import pct_change, round_half_even, trend
+from airledger.functions.numeric import exact_sum, pct_change, round_half_even, trend
 from airledger.functions.text import list_label, null_if_token, parse_number, parse_year
 
 
@@ -58,3 +58,14 @@ def test_change_and_trend(spark):
     df = spark.createDataFrame([(150.0, 100.0), (10001.0, 10000.0), (5.0, 0.0)], "c double, p double")
     rows = df.select(pct_change("c", "p").alias("ch")).select("ch", trend("ch").alias("t"), round_half_even("ch", 1).alias("r")).collect()
     assert [(r.t, r.r) for r in rows] == [("growth", 50.0), ("growth", 0.0), ("unchanged", 0.0)]
+
+
+def test_exact_sum_holds_any_double(spark):
+    def total(*values):
+        rows = spark.createDataFrame([(v,) for v in values], "v double")
+        return rows.agg(exact_sum("v")).first()[0]
+
+    assert total(1e-12) == 1e-12
+    assert total(1e29, 1.0) == 1e29
+    assert total(float("inf"), 1.0) == float("inf")
+    assert total(0.1, 0.2, 0.3) == 0.6 and total(None) is None

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from airledger import queries
-from airledger.plans.load import run_load
+from airledger.plans.file_store import FileStore
+from airledger.plans.load import run_load, write_current_fact
 
 
 def test_load_twice_gives_same_tables(spark, sf0001, scratch_dir):
@@ -38,3 +39,19 @@ def test_current_versions_written_by_year(spark, sf0001, scratch_dir):
     out = queries.load_current_versions(spark, sf0001, f"{scratch_dir}/fact")
     assert out.columns == ["source_file", "line_no", "section", "code", "substance", "oktmo_code", "year", "value"]
     assert any(name.startswith("year=") for name in os.listdir(f"{scratch_dir}/fact"))
+
+
+def test_a_reload_with_fewer_years_drops_the_others(spark, scratch_dir):
+    # Made-up fact rows of two years, then of one.
+    schema = "section string, code string, substance string, value double, oktmo_code string, year int"
+    rows = spark.createDataFrame([("1", "A", "0301", 1.0, "001", 2019), ("1", "A", "0301", 1.0, "001", 2020)], schema)
+    assert write_current_fact(spark, rows, f"{scratch_dir}/fact").count() == 2
+    assert [r.year for r in write_current_fact(spark, rows.where("year = 2020"), f"{scratch_dir}/fact").collect()] == [2020]
+
+
+def test_text_files_load_once(spark, sf0001, scratch_dir):
+    first = queries.load_delivery_files(spark, sf0001, f"{scratch_dir}/store").count()
+    assert first > 0
+    assert queries.load_delivery_files(spark, sf0001, f"{scratch_dir}/store").count() == first
+    recorded = {r.file_name: r.status for r in FileStore(spark, f"{scratch_dir}/store").files().collect()}
+    assert recorded == {r.file_name: r.status for r in queries.delivery_file_status(spark, sf0001).collect()}

@@ -53,12 +53,25 @@ def test_merge_equals_current_versions_and_reruns(spark, sf001, scratch_dir):
     assert again.count() == expected.count()
 
 
-def test_merge_batch_size_does_not_matter(spark, sf0001, scratch_dir):
-    clean = queries.clean_input(spark, sf0001)
-    files = spark.read.parquet(f"{sf0001}/delivery_files.parquet")
-    one = merge_corrected(spark, clean, files, f"{scratch_dir}/one", files_per_batch=1)
-    many = merge_corrected(spark, clean, files, f"{scratch_dir}/many", files_per_batch=100)
-    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+def test_files_may_arrive_in_any_order(spark, scratch_dir):
+    # Made-up files: c corrects a; each arrives in a run of its own, the latest first.
+    files = manifest(spark, [("a", ts(1), None, None), ("b", ts(2), None, None), ("c", ts(3), None, "a")])
+    rows = spark.createDataFrame([("a", 2), ("b", 2), ("b", 3), ("c", 2), ("unlisted", 2)], "source_file string, line_no bigint")
+    arrived = []
+    for name in ("c", "b", "unlisted", "a"):
+        arrived.append(name)
+        known = files.where(F.col("file_name").isin(arrived))
+        table = merge_corrected(spark, rows.where(F.col("source_file").isin(arrived)), known, f"{scratch_dir}/store")
+        expected = {"b": 2, "c": 1, "unlisted": 1, "a": 1}
+        current = [n for n in arrived if n != "a"]
+        assert {r.source_file: r["count"] for r in table.groupBy("source_file").count().collect()} == {n: expected[n] for n in current}
+
+
+def test_an_unfinished_run_is_repeated(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 2)], "source_file string, line_no bigint")
+    rows.write.parquet(f"{scratch_dir}/store/rows/run=rstopped")  # a run that never recorded its files
+    files = manifest(spark, [("a", ts(1), None, None)])
+    assert merge_corrected(spark, rows, files, f"{scratch_dir}/store").count() == 1
 
 
 def test_restated_values_only_changes(spark, sf001):
