@@ -34,7 +34,7 @@ PARENT_DISCOUNT, PARENT_STRENGTH = 0.6, 1.0
 #: Gibbs sweeps, and the first of them that count towards the averages.
 SWEEPS, BURN_IN = 5, 2
 #: Tokens of a chunk and word pairs of a context task; both bound a task's memory.
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_500_000
 TASK_PAIRS = 2_000_000
 #: Contexts with at least this share of all tokens are split over tasks.
 HOT_SHARE = 0.001
@@ -51,6 +51,12 @@ def _message(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=["dest", "sender", "kind", "a", "b", "c", "d"])
 
 
+def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
+    """The rows of a batch; a task holds the arrays of one chunk at a time."""
+    for k in range(batch.num_rows):
+        yield batch.slice(k, 1).to_pylist()[0]
+
+
 def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
@@ -93,7 +99,10 @@ class Chunk:
         before[1:] = self.tokens[:-1]
         before[self.starts] = np.flatnonzero(self.hashes == END)[0]
         size = len(self.hashes)
-        pair, self.pair_of = np.unique(before * size + self.tokens, return_inverse=True)
+        before *= size
+        before += self.tokens
+        pair, self.pair_of = np.unique(before, return_inverse=True)
+        del before
         count = np.bincount(self.pair_of[self.learnt], minlength=len(pair)).astype(np.uint32)
         context, word = pair // size, pair % size
         parts = np.ones(size, np.uint64)
@@ -133,9 +142,10 @@ def _from_six_bytes(data: bytes) -> np.ndarray:
 def _ask_pairs(hot: dict[int, int], ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 chunk = Chunk(row["a"], row["b"], row["c"])
                 chunk.ask(hot)
+                del chunk.pair_of, chunk.pair_at, chunk.tokens  # only scoring needs them
                 cuts = np.searchsorted(_range_of(chunk.keys, ranges), np.arange(ranges + 1))
                 pair_cuts = np.concatenate([[0], np.cumsum(chunk.runs, dtype=np.int64)])[cuts]
                 for k in range(ranges):
@@ -212,7 +222,7 @@ def _hold_contexts(word_ranges: int):
 def _ask_words(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in _one_by_one(batch):
                 chunk = Chunk(row["a"], row["b"], row["c"])
                 order = np.argsort(chunk.hashes)
                 hashes, counts = chunk.hashes[order], chunk.counts[order]
@@ -294,7 +304,7 @@ def _score_chunk(hot: dict[int, int], tokens: float, distinct: float, customers:
 def _hot_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with at least half the hot share of a chunk: a hot word has that in some chunks."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for row in _one_by_one(batch):
             chunk = Chunk(row["a"], row["b"], row["c"])
             counts = np.bincount(chunk.tokens, minlength=len(chunk.hashes))
             some = counts >= HOT_SHARE / 2 * len(chunk.tokens)
