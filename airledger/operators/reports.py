@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.numeric import as_double, exact_sum, kilotonnes, pct_change, round_half_even, trend
 from airledger.operators.joins import join_small
+from airledger.operators.stats import by_rank, exact_median
 
 TOP_LOCATIONS = 15
 TOP_DISTRICTS = 20
@@ -40,6 +41,20 @@ def sum_by(sel: DataFrame, keys, name: str = "value", exact_out: bool = False) -
     return _non_null(sel, keys).groupBy(*keys).agg((total if exact_out else as_double(total)).alias(name))
 
 
+def report_groups(sel: DataFrame, level: str = "region") -> DataFrame:
+    """The selection summed to the finest groups that any report tells apart.
+
+    NULL keys stay, so every report gives the same over these groups as over the
+    selected rows, while their number depends on the catalogs and not on the facts.
+    """
+    return sel.groupBy(*_detail_keys(level)).agg(exact_sum("value").alias("value"))
+
+
+def _detail_keys(level: str) -> list[str]:
+    places = ["region", "municipal_district"] if level == "municipal_district" else ["region"]
+    return [*places, "code", "indicator", "substance", "substance_display", "year"]
+
+
 def kpis(sel: DataFrame, level: str = "region") -> DataFrame:
     """Total and mean kilotonnes, locations and years covered, in one pass.
 
@@ -155,8 +170,7 @@ def trend_counts(yoy: DataFrame) -> DataFrame:
 def detail(sel: DataFrame, level: str = "region") -> DataFrame:
     """Tonnes (2 dp) and kilotonnes (3 dp) per region (and district at
     district level), code, description, substance, label and year."""
-    keys = ["region"] + (["municipal_district"] if level == "municipal_district" else [])
-    keys += ["code", "indicator", "substance", "substance_display", "year"]
+    keys = _detail_keys(level)
     grouped = sum_by(sel, keys, name="total", exact_out=True)
     total = as_double("total")
     return grouped.select(
@@ -170,16 +184,18 @@ def tonnes_stats(detail_rows: DataFrame, key: str) -> DataFrame:
     """Sum, mean, exact median and maximum of the detail rows' rounded tonnes
     per ``key``, each rounded to one decimal.
 
-    The median holds one key's detail rows, which are bounded by regions x
-    codes x years, not by fact rows.
+    The detail rows are stored once, in the order the median needs, in the shared
+    checkpoint folder.
     """
     t = F.col("tonnes")
-    agg = detail_rows.where(F.col(key).isNotNull()).groupBy(key).agg(
-        as_double(exact_sum(t)).alias("total"),
-        (as_double(exact_sum(t)) / F.count(t)).alias("mean"),
-        F.median(t).alias("median"),
+    rows = detail_rows.where(F.col(key).isNotNull()).select(key, t, F.xxhash64(*detail_rows.columns).alias("tie"), F.lit(1).alias("n"))
+    rows = by_rank(rows, key, "tonnes", "tie")
+    agg = rows.groupBy(key).agg(
+        exact_sum(t).alias("total"),
+        (exact_sum(t) / F.count(t)).alias("mean"),
         F.max(t).alias("maximum"),
     )
+    agg = agg.join(exact_median(rows, key, "tonnes", "n"), key)
     return agg.select(key, *[round_half_even(c, 1).alias(c) for c in ("total", "mean", "median", "maximum")])
 
 
@@ -204,12 +220,13 @@ def emission_cube(enriched: DataFrame) -> DataFrame:
     subtotal. A dashboard at
     scale looks its figures up here instead of scanning the facts per click.
     """
-    # Every subset of the three keys, always within a section: 8 grouping
-    # sets, aggregated partially before one shuffle.
+    # Every subset of the three keys, always within a section: 8 grouping sets
+    # over the finest totals, so the facts themselves are not copied 8 times.
     sets = [["section", *[k for i, k in enumerate(CUBE_KEYS) if mask & (1 << i)]] for mask in range(1 << len(CUBE_KEYS))]
-    grouped = enriched.groupingSets(sets, "section", *CUBE_KEYS).agg(
-        as_double(exact_sum("value")).alias("value"),
-        F.count(F.lit(1)).alias("rows"),
+    finest = enriched.groupBy("section", *CUBE_KEYS).agg(exact_sum("value").alias("value"), F.count(F.lit(1)).alias("rows"))
+    grouped = finest.groupingSets(sets, "section", *CUBE_KEYS).agg(
+        exact_sum("value").alias("value"),
+        F.sum("rows").alias("rows"),
         F.grouping_id().alias("level"),
     )
     return grouped.select("section", *CUBE_KEYS, F.col("level").cast("int").alias("level"), "value", "rows")

@@ -5,9 +5,9 @@ distinct counts, a quantile summary for percentiles), which are built per
 partition and merged, so their cost stays linear and their memory fixed
 however large a group grows.
 
-The exact median never gathers a group's rows: rows are first counted per
-(group, value), then a running count over each group's distinct values,
-sorted by Spark's spilling window operator, locates the middle positions.
+The exact median never gathers a group: rows are dealt to ranges of (group,
+value), the ranges' counts locate the middle position, and only the range that
+holds it is sorted.
 """
 
 from __future__ import annotations
@@ -48,31 +48,34 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     return counts.where(F.col("rows") >= F.lit(share * total)).select(key, F.col("rows").cast("bigint").alias("rows"))
 
 
-def weighted_median(counts: DataFrame, keys: list[str], col: str, weight: str = "n", name: str = "median") -> DataFrame:
-    """Exact median per ``keys`` of values given with their multiplicity.
+def by_rank(rows: DataFrame, key: str, col: str, *ties: str) -> DataFrame:
+    """``rows`` stored in ranges of (``key``, ``col``), numbered in ``_range``.
 
-    ``counts`` holds one row per (keys, value) with ``weight`` copies. A
-    running count over each group's distinct values, sorted by Spark's
-    spilling window operator, finds the middle position(s); the mean of the
-    two middle values is taken for an even count.
+    A key that holds most of the table is spread over many ranges; ``ties`` are
+    further columns that also split a value which many rows share.
     """
-    ordered = Window.partitionBy(*keys).orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = counts.withColumn("upto", F.sum(weight).over(ordered)).withColumn("total", F.sum(weight).over(whole))
-    lo = F.floor((F.col("total") + 1) / 2)
-    hi = F.floor(F.col("total") / 2) + 1
-    start = F.col("upto") - F.col(weight)
-    at_lo = F.when((start < lo) & (lo <= F.col("upto")), F.col(col))
-    at_hi = F.when((start < hi) & (hi <= F.col("upto")), F.col(col))
-    return ranked.groupBy(*keys).agg(((F.max(at_lo) + F.max(at_hi)) / 2).alias(name))
+    ranged = rows.repartitionByRange(key, col, *ties).withColumn("_range", F.spark_partition_id())
+    return stage(ranged, "ranges")
 
 
-def exact_median(df: DataFrame, keys: list[str], col: str, name: str = "median") -> DataFrame:
-    """Exact median of ``col`` per ``keys``, NULLs ignored. Rows are first
-    counted per distinct value (a partial aggregate), so the sort works on
-    distinct values only."""
-    counts = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n"))
-    return weighted_median(counts, keys, col, "n", name)
+def exact_median(ranked: DataFrame, key: str, col: str, weight: str, name: str = "median") -> DataFrame:
+    """Exact median of ``col`` per ``key`` over rows from :func:`by_rank` that count ``weight`` times.
+
+    The sums of the ranges tell which of them holds the middle position; only
+    that range's rows are sorted. For an even count the mean of the two middle
+    values is taken.
+    """
+    sizes = ranked.groupBy(key, "_range").agg(F.sum(weight).alias("_inside"))
+    whole = Window.partitionBy(key)
+    sizes = sizes.withColumn("_start", F.sum("_inside").over(whole.orderBy("_range")) - F.col("_inside"))
+    sizes = sizes.withColumn("_total", F.sum("_inside").over(whole))
+    sizes = sizes.withColumns({"_low": F.expr("(_total + 1) div 2"), "_high": F.expr("_total div 2 + 1")})
+    middle = sizes.where("_start < _high and _start + _inside >= _low")
+    running = Window.partitionBy(key, "_range").orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = join_small(ranked, middle, [key, "_range"], "inner")
+    placed = placed.withColumn("_upto", F.col("_start") + F.sum(weight).over(running))
+    at = [F.max(F.when(F.col(k).between(F.col("_upto") - F.col(weight) + 1, F.col("_upto")), F.col(col))) for k in ("_low", "_high")]
+    return placed.groupBy(key).agg(((at[0] + at[1]) / 2).alias(name))
 
 
 def mad_outliers(rows: DataFrame, key: str = "substance", col: str = "value", factor: float = 10.0) -> DataFrame:
@@ -84,15 +87,13 @@ def mad_outliers(rows: DataFrame, key: str = "substance", col: str = "value", fa
     read twice in all: once for that table and once to flag them. Needs the
     shared checkpoint folder.
     """
-    # The per-(group, value) counts feed both medians; they are written once
-    # to the shared folder, and so are the per-group results the joins
-    # broadcast.
-    counts = stage(rows.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n")), "counts")
-    medians = stage(weighted_median(counts, [key], col, "n", "median"), "medians")
+    # The per-(group, value) counts feed both medians.
+    counts = by_rank(rows.where(F.col(col).isNotNull()).groupBy(key, col).agg(F.count(F.lit(1)).alias("n")), key, col)
+    medians = stage(exact_median(counts, key, col, "n"), "medians")
     deviations = join_small(counts, medians, key, "inner").select(
         key, F.abs(F.col(col) - F.col("median")).alias("deviation"), "n"
     )
-    mads = weighted_median(deviations.groupBy(key, "deviation").agg(F.sum("n").alias("n")), [key], "deviation", "n", "mad")
+    mads = exact_median(by_rank(deviations, key, "deviation"), key, "deviation", "n", "mad")
     limits = join_small(medians, mads, key, "inner", materialize=True).where(F.col("mad") > 0)
     flagged = join_small(rows, limits, key, "inner", materialize=True)
     return flagged.where(F.abs(F.col(col) - F.col("median")) > F.lit(factor) * F.col("mad")).select(

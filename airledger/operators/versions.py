@@ -95,7 +95,8 @@ def restated_values(clean: DataFrame, files: DataFrame, raw_files: DataFrame) ->
     )
     pairs = join_small(pairs, present.withColumnRenamed("f", "file_name"), "file_name", "left_semi")
     pairs = join_small(pairs, present.withColumnRenamed("f", "replaced_file"), "replaced_file", "left_semi")
-    sums = clean.groupBy("source_file", *keys).agg(exact_sum("value").alias("total"))
+    involved = pairs.select(F.explode(F.array("file_name", "replaced_file")).alias("source_file"))
+    sums = join_small(clean, involved, "source_file", "left_semi").groupBy("source_file", *keys).agg(exact_sum("value").alias("total"))
     new_side = join_small(
         sums.withColumnRenamed("source_file", "file_name"), pairs, "file_name", "inner"
     ).select("file_name", "replaced_file", *keys, F.lit(None).cast("decimal(38,10)").alias("old"), F.col("total").alias("new"))

@@ -11,9 +11,9 @@ Which reports apply depends on the selection:
   code with two or more years;
 * region level: totals by region; district level: the top districts.
 
-The selected rows are written once (to the shared checkpoint folder) and
-every report reads them, so the source tables are scanned once however many
-reports apply.
+The selection is summed once to the finest groups the reports tell apart. That
+small table is written to the shared checkpoint folder and every report reads
+it, so the source tables are scanned once however many reports apply.
 """
 
 from __future__ import annotations
@@ -31,10 +31,10 @@ from airledger.session import checkpoint_dir, stage
 
 def selection_reports(enriched: DataFrame, selection: Selection, catalog: DataFrame) -> dict[str, DataFrame]:
     """Name -> report DataFrame for ``selection``; empty when nothing matches."""
-    sel = stage(selected_rows(enriched, selection), "selection")
+    level = selection.level_column
+    sel = stage(reports.report_groups(selected_rows(enriched, selection), level), "selection")
     if sel.isEmpty():
         return {}
-    level = selection.level_column
     out: dict[str, DataFrame] = {"kpis": reports.kpis(sel, level)}
     if len(selection.years) <= 1:
         out["top_locations"] = reports.top_locations(sel, level)
