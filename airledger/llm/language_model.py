@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,14 +48,19 @@ CHUNK, PAIRS, WORDS, TABLES = range(4)
 def _message(rows: list[tuple]) -> pa.RecordBatch:
     kinds = pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4
     padded = [(*row, *[None] * (7 - len(row))) for row in rows]
-    columns = [pa.array([x.tobytes() if isinstance(x, np.ndarray) else x for x in (r[k] for r in padded)], kind) for k, kind in enumerate(kinds)]
+    columns = [pa.array([zstandard.compress(x.tobytes(), 1) if isinstance(x, np.ndarray) else x for x in (r[k] for r in padded)], kind) for k, kind in enumerate(kinds)]
     return pa.RecordBatch.from_arrays(columns, names=["dest", "sender", "kind", "a", "b", "c", "d"])
 
 
+def _unpacked(row: dict) -> dict:
+    """A message with its arrays as bytes again; they travel compressed."""
+    return {name: zstandard.decompress(x) if isinstance(x, bytes) else x for name, x in row.items()}
+
+
 def _one_by_one(batch: pa.RecordBatch) -> Iterator[dict]:
     """The rows of a batch; a task holds the arrays of one chunk at a time."""
     for k in range(batch.num_rows):
-        yield batch.slice(k, 1).to_pylist()[0]
+        yield _unpacked(batch.slice(k, 1).to_pylist()[0])
 
 
 def _make_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +184,7 @@ def _hold_contexts(word_ranges: int):
     """Count, seat and answer for all pairs of a range of contexts."""
 
     def run(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda row: row["sender"])
+        rows = sorted(map(_unpacked, table.to_pylist()), key=lambda row: row["sender"])
         keys = [np.frombuffer(r["a"], np.uint64) for r in rows]
         runs = [np.frombuffer(r["b"], np.uint32) for r in rows]
         asked = np.concatenate([np.repeat(k, n) for k, n in zip(keys, runs, strict=True)])
@@ -241,7 +247,7 @@ def _hold_words(table: pa.Table) -> pa.Table:
     The row sent to -1 holds the range's training tokens, distinct training words
     and parent customers.
     """
-    rows = table.to_pylist()
+    rows = [_unpacked(row) for row in table.to_pylist()]
     asking = [r for r in rows if r["kind"] == WORDS]
     names, word_of = np.unique(np.concatenate([np.frombuffer(r["a"], np.uint64) for r in asking]), return_inverse=True)
     counts = np.bincount(word_of, np.concatenate([np.frombuffer(r["b"], np.uint32) for r in asking]), len(names)).astype(np.int64)
@@ -265,7 +271,7 @@ SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_toke
 
 def _score_chunk(hot: dict[int, int], tokens: float, distinct: float, customers: float):
     def run(table: pa.Table) -> pa.Table:
-        rows = sorted(table.to_pylist(), key=lambda row: (row["kind"], row["sender"]))
+        rows = sorted(map(_unpacked, table.to_pylist()), key=lambda row: (row["kind"], row["sender"]))
         chunk = Chunk(*(rows[0][k] for k in "abc"))
         chunk.ask(hot)
         column = lambda kind, name, type_: np.concatenate([np.frombuffer(r[name], type_) for r in rows if r["kind"] == kind])
@@ -334,7 +340,7 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     answers = stage(asked.groupBy("dest").applyInArrow(_hold_contexts(ranges), MESSAGE), "contexts")
     asked = chunks.mapInArrow(_ask_words(ranges), MESSAGE).union(answers.where(F.col("kind") == TABLES))
     known = stage(asked.groupBy("dest").applyInArrow(_hold_words, MESSAGE), "words")
-    totals = sum((np.frombuffer(r.a, np.float64) for r in known.where("dest = -1").select("a").collect()), np.zeros(3))
+    totals = sum((np.frombuffer(zstandard.decompress(bytes(r.a)), np.float64) for r in known.where("dest = -1").select("a").collect()), np.zeros(3))
 
     of_chunk = chunks.union(answers.where(F.col("kind") == PAIRS)).union(known.where("dest >= 0"))
     return of_chunk.groupBy("dest").applyInArrow(_score_chunk(hot, *totals.tolist()), SCORES)
