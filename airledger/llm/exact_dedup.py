@@ -4,7 +4,7 @@ Every task hashes its texts and turns them into sorted runs: one entry per
 distinct digest with the best document id and the number of copies. Runs are
 cut by digest range, and in each round the runs of ``FAN_IN`` neighbours meet
 in one task, which merges them and keeps the best id per digest. After
-log(runs) rounds one run per digest range is left. Copies collapse inside the
+log(tasks) rounds one run per digest range is left. Copies collapse inside the
 run where they are first seen, so a text that makes up most of the table costs
 one entry per run and never meets in one task.
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from airledger.llm.common import text_bytes
 from airledger.session import stage
 
-#: Runs merged by one task in each round.
+#: Neighbours whose runs one task merges in each round.
 FAN_IN = 8
 #: Distinct digests that one run of a digest range should hold at the end.
 RANGE_ROWS = 500_000
@@ -82,12 +82,13 @@ def duplicate_groups(digests: DataFrame, keep: str = "largest") -> DataFrame:
     """
     largest = keep == "largest"
     worst = np.iinfo(np.int64).min if largest else np.iinfo(np.int64).max
+    tasks = max(1, digests.rdd.getNumPartitions())
     ranges = max(1, -(-digests.count() // RANGE_ROWS), int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        part, number, waiting, rows = TaskContext.get().partitionId(), 0, [], 0
+        part, waiting, rows = TaskContext.get().partitionId() % tasks, [], 0
 
         def close() -> pa.RecordBatch:
             run = merge_runs(waiting, largest)
@@ -95,7 +96,7 @@ def duplicate_groups(digests: DataFrame, keep: str = "largest") -> DataFrame:
             cuts = np.searchsorted(at, np.arange(ranges + 1, dtype=np.uint64))
             full = np.flatnonzero(np.diff(cuts))
             blocks = [run[cuts[k] : cuts[k + 1]].tobytes() for k in full]
-            run_id = np.full(len(full), part + (number << 32), np.int64)
+            run_id = np.full(len(full), part, np.int64)
             return pa.RecordBatch.from_arrays(
                 [pa.array(full.astype(np.int32)), pa.array(run_id), pa.array(blocks, pa.binary())],
                 names=["digest_range", "run", "entries"],
@@ -112,7 +113,7 @@ def duplicate_groups(digests: DataFrame, keep: str = "largest") -> DataFrame:
             rows += len(entries)
             if rows >= RUN_ROWS:
                 yield close()
-                number, waiting, rows = number + 1, [], 0
+                waiting, rows = [], 0
         if rows:
             yield close()
 
@@ -124,10 +125,9 @@ def duplicate_groups(digests: DataFrame, keep: str = "largest") -> DataFrame:
         )
 
     level = digests.mapInArrow(runs, RUN_SCHEMA)
-    # Runs get consecutive numbers per task; later runs of a task follow those of all tasks.
-    tasks = max(1, digests.rdd.getNumPartitions())
-    level = level.withColumn("run", F.expr(f"(run >> 32) * {tasks} + (run & 4294967295)"))
-    left = tasks * max(1, -(-digests.count() // (tasks * RUN_ROWS)) * 2)
+    # All runs of a task share its number, so the rounds depend on the tasks alone, however
+    # unevenly they are filled. A merge holds one digest range, whatever the number of runs.
+    left = max(2, tasks)  # a single task can have several runs, too
     while left > 1:
         level = level.withColumn("run", F.expr(f"run div {FAN_IN}")).groupBy("digest_range", "run")
         level = level.applyInArrow(merge, RUN_SCHEMA)

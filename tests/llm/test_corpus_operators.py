@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import cells, sharding
+from airledger.llm import cells, exact_dedup, sharding
 from airledger.llm.common import connected_components
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.language_model import score_documents
@@ -73,6 +73,17 @@ def test_exact_duplicates(docs, rows, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+@pytest.mark.parametrize("small_tasks", [0, 31])
+def test_exact_duplicates_in_a_task_with_several_runs(spark, monkeypatch, small_tasks):
+    monkeypatch.setattr(exact_dedup, "RUN_ROWS", 10_000)
+    ids = spark.range(small_tasks, 25_000, 1, 1)
+    if small_tasks:
+        ids = spark.range(0, small_tasks, 1, small_tasks).union(ids)
+    texts = ids.select(F.col("id").alias("doc_id"), (F.col("id") % 24_000).cast("string").alias("text"))
+    groups = exact_dedup.duplicate_groups(exact_dedup.text_digests(texts)).collect()
+    assert sorted((r.keep_id, r.group_size) for r in groups) == [(k, 1 if k < 24_000 else 2) for k in range(1000, 25_000)]
+
+
 def test_near_duplicates(docs, rows, empty):
     sets = {}
     for doc_id, text, *_ in rows:
