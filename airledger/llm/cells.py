@@ -24,14 +24,24 @@ def deal_cells(rows: DataFrame, key: str, row_id: str, block_rows: int = BLOCK_R
     A row appears once for each cell of its block. ``block`` tells the two sides
     of a cell apart; it is -1 in cells that compare a block with itself.
     """
-    sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("_rows")).where("_rows > 1")
-    blocks = F.ceil(F.col("_rows") / block_rows)
-    dealt = rows.join(sizes, F.col(key) == F.col("_key")).withColumn("_own", F.pmod(F.xxhash64(row_id), blocks))
+    return spread_cells(count_buckets(rows, key), key, row_id, block_rows)
+
+
+def count_buckets(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` of all buckets with two rows or more, each once, plus ``bucket_rows``."""
+    sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1")
+    return rows.join(sizes, F.col(key) == F.col("_key")).drop("_key")
+
+
+def spread_cells(counted: DataFrame, key: str, row_id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The second half of ``deal_cells``, which repeats the rows of ``count_buckets`` for their cells."""
+    blocks = F.ceil(F.col("bucket_rows") / block_rows)
+    dealt = counted.withColumn("_own", F.pmod(F.xxhash64(row_id), blocks))
     dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     low, high = F.least("_own", "_other"), F.greatest("_own", "_other")
-    cell = F.when(F.col("_rows") <= block_rows, F.xxhash64(key)).otherwise(F.xxhash64(key, low, high))
+    cell = F.when(F.col("bucket_rows") <= block_rows, F.xxhash64(key)).otherwise(F.xxhash64(key, low, high))
     block = F.when(low == high, F.lit(-1)).otherwise(F.col("_own")).cast("long")
-    return dealt.withColumns({"cell": cell, "block": block}).drop("_key", "_rows", "_own", "_other")
+    return dealt.withColumns({"cell": cell, "block": block}).drop("bucket_rows", "_own", "_other")
 
 
 def map_cells(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:

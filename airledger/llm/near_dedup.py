@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.cells import Forest, deal_cells, map_cells, pairs
+from airledger.llm.cells import Forest, count_buckets, deal_cells, map_cells, pairs, spread_cells
 from airledger.llm.common import SPREAD, connected_components, mix, text_bytes, word_hashes, words
 from airledger.session import stage
 
@@ -31,7 +31,7 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Standard errors by which an estimate must miss the threshold to rule a pair out.
 SURE = 5.0
-#: Candidate classes up to which their list is sent to every task (16 bytes each).
+#: Candidate classes up to which their list is sent to every task (one row each).
 BROADCAST_ROWS = 1_000_000
 
 #: For each register, the others in a random order, from which an empty one borrows.
@@ -180,11 +180,14 @@ def near_duplicates(
     links = map_cells(dealt, _candidate_links(percent / 100), "a long, b long")
     groups = stage(connected_components(links, "a", "b"), "groups")
 
-    members = deal_cells(groups, "component_id", "id").join(known, F.col("id") == F.col("doc_id")).select("doc_id", "cell", "block", "sum")
+    # Rows are repeated for the cells of large groups only once they have their sets, never in the list.
+    members = count_buckets(groups, "component_id").join(known, F.col("id") == F.col("doc_id"))
+    members = members.select("doc_id", "component_id", "bucket_rows", "sum")
     if groups.count() <= BROADCAST_ROWS:
         members = F.broadcast(members)
-    full = texts.join(members, "doc_id").mapInArrow(_full_sets(shingle_words), "class_id long, cell long, block long, shingles binary")
-    verified = map_cells(full, _verified_links(percent), "a long, b long")
+    set_schema = "class_id long, component_id long, bucket_rows long, shingles binary"
+    full = texts.join(members, "doc_id").mapInArrow(_full_sets(shingle_words), set_schema)
+    verified = map_cells(spread_cells(full, "component_id", "class_id"), _verified_links(percent), "a long, b long")
     components = connected_components(verified, "a", "b").withColumnRenamed("id", "class_id")
 
     labels = classes.join(components, "class_id", "left").select(*same_set, F.coalesce("component_id", "class_id").alias("component_id"))
@@ -204,7 +207,7 @@ def _full_sets(size: int):
                 if len(items) and int(np.add.reduce(mix(items)).view(np.int64)) == batch.column("sum")[k].as_py():
                     rows.append((k, items.tobytes()))
             kept = batch.take(pa.array([k for k, _ in rows], pa.int64()))
-            columns = [kept.column("doc_id"), kept.column("cell"), kept.column("block"), pa.array([x for _, x in rows], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["class_id", "cell", "block", "shingles"])
+            columns = [*(kept.column(name) for name in ("doc_id", "component_id", "bucket_rows")), pa.array([x for _, x in rows], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["class_id", "component_id", "bucket_rows", "shingles"])
 
     return run

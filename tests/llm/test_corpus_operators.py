@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import cells, exact_dedup, sharding
+from airledger.llm import cells, exact_dedup, near_dedup, sharding
 from airledger.llm.common import connected_components
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.language_model import score_documents
@@ -104,6 +104,16 @@ def test_near_duplicates(docs, rows, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_send_each_document_of_a_large_group_once(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(near_dedup.F, "broadcast", lambda df: sent.append(df.count()) or df)
+    common = " ".join(f"w{k}" for k in range(60))
+    rows = cells.BLOCK_ROWS + 100
+    copies = spark.range(rows).select(F.col("id").alias("doc_id"), F.concat(F.lit(f"{common} end"), "id").alias("text"))
+    assert near_duplicates(copies).where("component_id = 0").count() == rows
+    assert sent == [rows]
+
+
 def test_large_buckets_are_compared_in_blocks(spark):
     rows = spark.range(70).select("id", F.when(F.col("id") < 50, 0).otherwise(F.col("id") % 7).alias("bucket"))
     dealt = cells.deal_cells(rows, "bucket", "id", block_rows=8)
