@@ -63,12 +63,14 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     A repeated id belongs to its first call, and the first result counts; later
     ones are dropped as resent messages. Calls that are not JSON objects or lack an
     id cannot be linked: each is returned by itself with the error ``malformed``,
-    its text as a JSON string in ``record``. Null texts are malformed. Other
+    its text as a JSON string in ``record``. Null texts are malformed. Messages
+    whose ``conv_id`` is null form one conversation. Other
     columns and roles are ignored; without calls the result is empty.
     """
     spark = messages.sparkSession
+    # In a struct, which is never null itself, a null conv_id equals another one in joins.
     parsed = messages.where("role in ('tool_call', 'tool')").select(
-        "conv_id", "turn", "role", "text", F.try_parse_json(F.col("text")).alias("body")
+        F.struct("conv_id").alias("conv_id"), "turn", "role", "text", F.try_parse_json(F.col("text")).alias("body")
     )
     parsed = parsed.withColumn("call_id", F.try_variant_get("body", "$.id", "string"))
     calls = parsed.where("role = 'tool_call'")
@@ -125,7 +127,8 @@ def link_tool_calls(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
         F.array(F.lit("malformed")).alias("errors"), F.to_json(F.to_variant_object(F.array("text"))).alias("record"),
     )
     order = [F.col("depth").asc_nulls_last(), "turn", "call_id", "record"]
-    return number_rows(good.union(malformed), "conv_id", order, "position").select(
+    rows = good.union(malformed).withColumn("conv_id", F.col("conv_id.conv_id"))
+    return number_rows(rows, "conv_id", order, "position").select(
         *ids, "turn", "name", "depth", "position", "errors", "record"
     )
 

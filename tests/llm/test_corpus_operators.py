@@ -276,3 +276,20 @@ def test_tool_calls(spark):
     assert found[2, 0].errors == ["missing argument b", "no result", "unknown argument c", "wrong type a"]
     assert [found[2, k].errors for k in (1, 2)] == [["malformed"]] * 2 and len(found) == 8
     assert link_tool_calls(table.limit(0), tools).count() == 0
+
+
+def test_tool_calls_without_a_conversation_id(spark):
+    # Made-up calls of an invented tool.
+    messages = [
+        (None, 1, "tool_call", '{"id": "x", "name": "add", "arguments": {"a": 1}}'), (None, 2, "tool", '{"id": "x", "content": 3}'),
+        (None, 3, "tool_call", '{"id": "y", "name": "add", "arguments": {"a": "$x"}}'), (None, 4, "tool", '{"id": "y", "content": 4}'),
+        (None, 5, "tool_call", '{"id": "z", "name": "add", "arguments": {"b": 1}}'), (1, 1, "tool", '{"id": "z", "content": 5}'),
+    ]
+    table = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")
+    tools = {"add": {"properties": {"a": {"type": "integer"}}, "required": ["a"]}}
+    found = {r.call_id: (r.conv_id, r.depth, r.position, r.errors) for r in link_tool_calls(table, tools).collect()}
+    assert found == {
+        "x": (None, 0, 0, []),
+        "y": (None, 1, 2, []),
+        "z": (None, 0, 1, ["missing argument a", "no result", "unknown argument b"]),
+    }
