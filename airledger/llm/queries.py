@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.llm.byte_pairs import decode_documents, encode_documents
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.language_model import score_documents
+from airledger.llm.lexical_search import search_documents
 from airledger.llm.mixing import mix_documents
 from airledger.llm.near_dedup import near_duplicates
 from airledger.llm.packing import pack_documents
@@ -73,3 +75,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of all documents; a seventh of the ids is held out from learning."""
     docs = _table(spark, folder, "documents")
     return score_documents(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by its terms."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    coded = decode_documents(encode_documents(_table(spark, folder, "documents")))
+    return coded.select(
+        "doc_id",
+        F.shiftright(F.octet_length("ids"), 2).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
