@@ -8,9 +8,9 @@ its facts, and every sum over the view counts them again. This is the
 documented behaviour of the reports; :mod:`airledger.operators.quality`
 measures the effect (``fanout_inflation``).
 
-The dimensions are small, fixed-size tables; they are broadcast behind a row
-count check (:func:`airledger.operators.joins.join_small`), so the fact side
-is never shuffled for these joins and a hot territory code causes no skew.
+The dimensions are small tables that the planner broadcasts by their size in bytes,
+so the fact side is not shuffled for these joins and a hot territory code causes
+no skew.
 """
 
 from __future__ import annotations
@@ -76,15 +76,17 @@ def enriched_view(
     indicator_codes: DataFrame,
     substance_types: DataFrame,
     location_codes: DataFrame,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Positive clean facts with descriptions, territory names and substance labels.
+    """Positive clean facts with descriptions, territory names and substance labels,
+    and any ``extra`` columns of ``clean``.
 
     ``clean`` may be the clean rows (with ``source_file`` and ``line_no``) or
     the stored fact table, which has no row identity.
     """
     ids = [c for c in ("source_file", "line_no") if c in clean.columns]
     facts = clean.where(F.col("value") > 0).select(
-        *ids, "section", "code", "substance", "value", "oktmo_code", "year"
+        *ids, "section", "code", "substance", "value", "oktmo_code", "year", *extra
     )
     indicators = indicator_codes.select("code", "indicator")
     locations = location_codes.where(F.col("oktmo_code").isNotNull()).select(
@@ -99,6 +101,7 @@ def enriched_view(
         *ENRICHED_COLUMNS[2:12],
         F.coalesce("substance_name", "substance").alias("substance_name"),
         F.coalesce("substance_display", "substance").alias("substance_display"),
+        *extra,
     )
 
 

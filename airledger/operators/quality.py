@@ -104,6 +104,21 @@ def profile_tables(named: dict[str, DataFrame], sample_rows: int = 2, show: bool
     return out
 
 
+def validate_tables(tables: dict[str, DataFrame], facts: str) -> DataFrame:
+    """Profile of a load's stored tables with ``missing_keys``: for a dimension, the
+    fact keys it lacks; NULL for the fact table, named ``facts``.
+
+    Shows two rows of each table and warns of empty tables and of missing keys,
+    but never fails because of them. Only the three counts pass the driver.
+    """
+    checked = {r["dimension"]: r["missing_keys"] for r in check_references(tables[facts], tables).collect()}
+    for name, missing in checked.items():
+        if missing:
+            log.warning("table %s lacks %d keys of the facts", name, missing)
+    lacks = F.create_map(*[F.lit(x) for pair in checked.items() for x in pair])
+    return profile_tables(tables).withColumn("missing_keys", F.try_element_at(lacks, F.col("table_name")))
+
+
 def duplicate_records(clean: DataFrame) -> DataFrame:
     """Groups of identical fact records (NULLs equal) delivered two or more
     times, with the tonnes the repeats add."""

@@ -206,6 +206,27 @@ def section_year_region_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+#: The territorial level of rows that describe a whole region.
+REGION_WIDE = "субъект"
+
+
+def territory_level_totals(enriched: DataFrame, region_wide: str = REGION_WIDE) -> DataFrame:
+    """Region totals split by ``location_level``, the level that rows were delivered for.
+
+    ``double_counted`` is the part of a region-wide value whose code and substance
+    lower levels report too. Levels meet in a window over sums, a few rows for each
+    code and substance, not over facts.
+    """
+    place, level = ["section", "year", "region"], F.col("location_level")
+    sums = _non_null(enriched, place).groupBy(*place, "code", "substance", "location_level").agg(
+        exact_sum("value").alias("value"), F.count(F.lit(1)).alias("rows")
+    )
+    below = F.max(F.coalesce(level != region_wide, F.lit(False))).over(Window.partitionBy(*place, "code", "substance"))
+    twice = F.when(F.col("below") & (level == region_wide), F.col("value")).otherwise(0.0)
+    return sums.withColumn("below", below).groupBy(*place, "location_level").agg(
+        F.sum("rows").alias("rows"), exact_sum("value").alias("value"), exact_sum(twice).alias("double_counted")
+    )
+
 
 CUBE_KEYS = ("year", "region", "substance")
 

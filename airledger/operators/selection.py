@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.text import section_key
 from airledger.operators.enrich import NO_DESCRIPTION
 from airledger.operators.joins import join_small
 from airledger.session import stage
@@ -143,6 +144,24 @@ def resolve_labels(options: DataFrame, labels: DataFrame, key: str = "substance"
     )
 
 
+def resolve_selection(
+    section: DataFrame, substance_labels: DataFrame, code_labels: DataFrame, substances: DataFrame, codes: DataFrame
+) -> DataFrame:
+    """Everything picked in the selection panel as keys: ``field, label, key_value``.
+
+    The first three tables hold the chosen texts in a column ``label``; ``substances``
+    and ``codes`` are the option lists they were picked from. The section's key is the
+    text before its first `` - `` and is not looked up. Labels that no option carries
+    give no row, and a table without rows means no filter.
+    """
+    chosen_section = section.where("label is not null").select("label", section_key("label").alias("key_value")).distinct()
+    return (
+        chosen_section.select(F.lit("section").alias("field"), "label", "key_value")
+        .union(resolve_labels(substances, substance_labels).select(F.lit("substance"), "label", "substance"))
+        .union(resolve_labels(codes, code_labels, "code").select(F.lit("code"), "label", "code"))
+    )
+
+
 def _one_row(parts: list[DataFrame], columns: list[str]) -> DataFrame:
     """Merge one-row frames that each fill some columns into a single row."""
     merged = parts[0]

@@ -19,6 +19,15 @@ INDICATOR_TABLE = "indicator_codes"
 SUBSTANCE_TABLE = "substance_types"
 LOCATION_TABLE = "location_codes"
 
+#: Columns of the stored tables. Reading with them also works for a table without rows,
+#: which leaves no file to infer columns from.
+SCHEMAS = {
+    FACT_TABLE: "section string, code string, substance string, value double, oktmo_code string, year int",
+    INDICATOR_TABLE: "code string, indicator string",
+    SUBSTANCE_TABLE: "substance string, source_type string",
+    LOCATION_TABLE: "oktmo_code string, municipal_formation string, municipal_district string, region string",
+}
+
 DIMENSION_EXTRAS = ("indicator", "source_type", "municipal_formation", "municipal_district", "region")
 
 

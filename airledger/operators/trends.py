@@ -8,11 +8,12 @@ never raw fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import as_double, round_half_even, trend
+from airledger.functions.numeric import as_double, exact_sum, pct_change, round_half_even, trend
 from airledger.operators.reports import compare_with_previous, sum_by
+from airledger.session import stage
 
 
 def region_yoy_by_substance(enriched: DataFrame) -> DataFrame:
@@ -60,6 +61,36 @@ def cumulative_region_totals(enriched: DataFrame) -> DataFrame:
     return sums.select("region", "year", as_double("value").alias("value"), as_double(running).alias("cumulative"))
 
 
+def like_for_like_change(enriched: DataFrame) -> DataFrame:
+    """Each region's yearly change, split by what was reported in both years.
+
+    A series is one territory, code and substance. Its yearly sums count for their own
+    year and, as the year before, for the next year that its section and region have;
+    there the two meet in one grouping.
+    """
+    place, series = ["section", "region"], ["oktmo_code", "code", "substance"]
+    sums = enriched.where("region is not null and year is not null").groupBy(*place, "year", *series).agg(exact_sum("value").alias("value"))
+    sums = stage(sums, "series")
+    order = Window.partitionBy(*place).orderBy("year")
+    years = sums.select(*place, "year").distinct().select("*", F.lag("year").over(order).alias("prev_year"), F.lead("year").over(order).alias("next_year"))
+    dated = sums.join(years, [*place, "year"])
+    now = dated.select(*place, "year", "prev_year", *series, F.col("value").alias("now"), F.lit(None).cast("double").alias("before"))
+    before = dated.select(*place, "next_year", "year", *series, F.lit(None).cast("double"), "value").where("next_year is not null")
+    both = now.where("prev_year is not null").union(before).groupBy(*place, "year", "prev_year", *series).agg(F.max("now").alias("now"), F.max("before").alias("before"))
+
+    def total(column: str, other: str, kept: bool) -> Column:
+        there = F.col(other).isNotNull() if kept else F.col(other).isNull()
+        return F.coalesce(exact_sum(F.when(there, F.col(column))), F.lit(0.0))
+
+    out = both.groupBy(*place, "year", "prev_year").agg(
+        total("before", "now", True).alias("kept_before"),
+        total("now", "before", True).alias("kept_now"),
+        total("before", "now", False).alias("ended"),
+        total("now", "before", False).alias("started"),
+    )
+    return out.withColumn("change_pct", round_half_even(pct_change("kept_now", "kept_before"), 1))
+
+
 def emission_trend_forecast(enriched: DataFrame, min_years: int = 3) -> DataFrame:
     """Least-squares line through each (region, substance)'s yearly sums and
     its value one year after the last.

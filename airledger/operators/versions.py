@@ -11,27 +11,31 @@ plan short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.numeric import as_double, exact_sum
+from airledger.functions.numeric import as_double, exact_sum, round_half_even
 from airledger.operators.joins import join_small
 from airledger.session import stage
 
 
-def successors(files: DataFrame) -> DataFrame:
-    """``(file_name, successor)`` for every file that has been replaced.
-
-    File Y replaces X when Y names X and arrives later. When several files
-    replace X, the latest (ties: greatest name) is X's successor and the other
-    replacing files get that file as successor too, unless something replaces
-    them directly.
-    """
+def replacements(files: DataFrame) -> DataFrame:
+    """``(x, y, y_at)`` for every file y that replaces x: y names x and arrives later."""
     known = files.select(F.col("file_name").alias("x"), F.col("delivered_at").alias("x_at"))
     claims = files.where(F.col("replaces_file").isNotNull()).select(
         F.col("file_name").alias("y"), F.col("delivered_at").alias("y_at"), F.col("replaces_file").alias("x")
     )
-    edges = join_small(claims, known, "x", "inner").where(F.col("y_at") > F.col("x_at"))
+    return join_small(claims, known, "x", "inner").where(F.col("y_at") > F.col("x_at")).select("x", "y", "y_at")
+
+
+def successors(files: DataFrame) -> DataFrame:
+    """``(file_name, successor)`` for every file that has been replaced.
+
+    When several files replace one, the latest (ties: greatest name) is its
+    successor and the other replacing files get that file as successor too,
+    unless something replaces them directly.
+    """
+    edges = replacements(files)
     chosen = edges.groupBy("x").agg(F.max_by("y", F.struct("y_at", "y")).alias("successor"))
     direct = chosen.select(F.col("x").alias("file_name"), "successor")
     siblings = (
@@ -112,6 +116,64 @@ def restated_values(clean: DataFrame, files: DataFrame, raw_files: DataFrame) ->
     )
 
 
+def utc_year(time: str, session_time_zone: str) -> Column:
+    return F.year(F.to_utc_timestamp(F.col(time), session_time_zone))
+
+
+def known_totals(clean: DataFrame, files: DataFrame, session_time_zone: str) -> DataFrame:
+    """Rows and tonnes of each reporting year as known at the end of each calendar year.
+
+    A file counts from the year it arrived in until the year in which another file
+    replaces it, or replaces the file that it was to replace itself. The facts are
+    summed once per file; those few sums are then counted in every year of their file's
+    span, so later corrections cannot touch earlier years and no year needs a run.
+    """
+    edges = replacements(files).withColumn("end", utc_year("y_at", session_time_zone))
+    next_rival = F.lead("end").over(Window.partitionBy("x").orderBy("y_at", "y"))
+    ends = edges.select(F.col("x").alias("file_name"), "end").union(edges.select("y", next_rival))
+    ends = ends.groupBy("file_name").agg(F.min("end").alias("end"))
+    arrived = files.select("file_name", utc_year("delivered_at", session_time_zone).alias("start"))
+    last = arrived.agg(F.max("start")).first()[0]
+    spans = arrived.join(ends, "file_name", "left").select(
+        F.col("file_name").alias("source_file"), "start", (F.coalesce("end", F.lit(last).cast("int") + 1) - 1).alias("until")
+    )
+    sums = clean.where("value > 0 and year is not null").groupBy("source_file", "year").agg(
+        F.count(F.lit(1)).alias("rows"), exact_sum("value").alias("value")
+    )
+    counted = join_small(sums, spans.where("start <= until"), "source_file", "inner")
+    yearly = counted.select(F.explode(F.sequence("start", "until")).alias("known_by"), "year", "rows", "value")
+    return yearly.groupBy("known_by", "year").agg(F.sum("rows").alias("rows"), exact_sum("value").alias("value"))
+
+
+def correction_impact(enriched: DataFrame, files: DataFrame, raw_files: DataFrame) -> DataFrame:
+    """How far each correction moves the total and every region's and substance's total.
+
+    One row per pair of a correction and the file it replaces, ``scope`` (``total``,
+    ``region``, ``substance``) and ``item``, unmoved items included. ``raw_files`` lists
+    the files that have rows; both files of a pair must be among them.
+    """
+    present = raw_files.select(F.col("source_file").alias("file")).distinct()
+    pairs = replacements(files).select(F.col("y").alias("file_name"), F.col("x").alias("replaced_file"))
+    for name in ("file_name", "replaced_file"):
+        pairs = join_small(pairs, present.withColumnRenamed("file", name), name, "left_semi")
+    pairs = stage(pairs, "corrections")
+    sides = pairs.select(F.col("file_name").alias("source_file"), "*", F.lit(True).alias("new")).union(
+        pairs.select(F.col("replaced_file").alias("source_file"), "*", F.lit(False))
+    )
+    sums = join_small(enriched, sides.select("source_file").distinct(), "source_file", "left_semi").groupBy("source_file", "region", "substance")
+    sums = join_small(sums.agg(exact_sum("value").alias("value")), sides, "source_file", "inner")
+    scopes = F.array(*[F.struct(F.lit(name).alias("scope"), item.alias("item")) for name, item in (
+        ("total", F.lit(None).cast("string")), ("region", F.col("region")), ("substance", F.col("substance")))])
+    moved = sums.select("file_name", "replaced_file", "new", "value", F.explode(scopes).alias("of")).select("*", "of.*").drop("of")
+    moved = moved.where("scope = 'total' or item is not null")
+    totals = pairs.select("*", F.lit(True).alias("new"), F.lit(0.0).alias("value"), F.lit("total").alias("scope"), F.lit(None).cast("string").alias("item"))
+    out = moved.unionByName(totals).groupBy("file_name", "replaced_file", "scope", "item").agg(
+        exact_sum(F.when(F.col("new"), 0.0).otherwise(F.col("value"))).alias("old_value"),
+        exact_sum(F.when(F.col("new"), F.col("value")).otherwise(0.0)).alias("new_value"),
+    )
+    return out.withColumn("change", round_half_even(F.col("new_value") - F.col("old_value"), 6))
+
+
 def manifest_reconciliation(files: DataFrame, emission_rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Declared row counts against the data rows present per file."""
     from_rows = emission_rows.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
@@ -143,8 +205,7 @@ def delivery_lag(clean: DataFrame, files: DataFrame, session_time_zone: str) ->
     """Per reporting year: rows, least and greatest delivery lag in years and
     rows delivered more than a year late. The lag uses the UTC calendar year
     of the delivery time."""
-    utc_year = F.year(F.to_utc_timestamp(F.col("delivered_at"), session_time_zone))
-    manifest = files.select(F.col("file_name").alias("source_file"), utc_year.alias("delivered_year"))
+    manifest = files.select(F.col("file_name").alias("source_file"), utc_year("delivered_at", session_time_zone).alias("delivered_year"))
     rows = join_small(clean.where(F.col("year").isNotNull()), manifest, "source_file", "inner")
     lag = (F.col("delivered_year") - F.col("year")).cast("int")
     return rows.groupBy("year").agg(

@@ -64,8 +64,7 @@ def load_files(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame
     widths = headers(lines)
     parsed = parse_lines(lines, widths)
     failed = failed_files(parsed, widths, rules)
-    # The failing files are an aggregate over all lines: checkpointed once,
-    # then counted and broadcast from the checkpoint.
+    # The failing files are an aggregate over all lines, computed once and read back.
     good = join_small(parsed, failed.select("file_name"), "file_name", "left_anti", materialize=True)
     # Failing files are gone, so no remaining row can hold a broken value.
     return clean_rows(good, keys=("file_name", "line_no"), rules=rules, fail_on_bad_value=False)

@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.operators import quality, star
 from airledger.operators.clean import DEFAULT_RULES, CleanRules, classify, tokens_to_null
@@ -59,15 +60,19 @@ class StarPaths:
 
 
 def stage_complete_rows(
-    raw: DataFrame, rules: CleanRules = DEFAULT_RULES, keys: tuple[str, ...] = ("source_file", "line_no")
+    raw: DataFrame,
+    rules: CleanRules = DEFAULT_RULES,
+    keys: tuple[str, ...] = ("source_file", "line_no"),
+    fail_on_bad_value: bool = True,
 ) -> DataFrame:
-    """Complete rows, typed, with ``is_clean``; fails on a non-numeric value.
-    ``keys`` identify a row and give file order."""
+    """Complete rows, typed, with ``is_clean`` and ``bad_value``; fails on a
+    non-numeric value unless told to mark it only. ``keys`` identify a row and
+    give file order."""
     pushed = raw
     for name in rules.required:
         pushed = pushed.where(F.col(name).isNotNull())
     nulled = tokens_to_null(pushed.select(*keys, *STAGED_TEXT), [c for c in STAGED_TEXT if c != "value"])
-    classified = classify(nulled, rules).where(F.col("is_complete"))
+    classified = classify(nulled, rules, fail_on_bad_value).where(F.col("is_complete"))
     value = F.col("parsed_value")
     return classified.select(
         *keys,
@@ -79,6 +84,7 @@ def stage_complete_rows(
         value.alias("value"),
         *STAGED_TEXT[6:],
         "is_clean",
+        "bad_value",
     )
 
 
@@ -93,27 +99,33 @@ def write_fact(fact: DataFrame, path: str) -> None:
     )
 
 
-def read_fact(spark: SparkSession, path: str) -> DataFrame:
-    """The stored fact table with its columns in schema order."""
-    return spark.read.parquet(path).select(*star.FACT_COLUMNS)
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A stored table with its columns in schema order; also one without rows."""
+    table = spark.read.schema(schema).parquet(path)
+    columns = [c.name for c in schema] if isinstance(schema, StructType) else [c.split()[0] for c in schema.split(", ")]
+    return table.select(*columns)
 
 
 def read_star(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The four stored tables of a load, by name. A filter on ``year`` over
     the fact table prunes its year partitions."""
     paths = StarPaths(out_dir)
-    return {
-        star.FACT_TABLE: read_fact(spark, paths.table(star.FACT_TABLE)),
-        star.INDICATOR_TABLE: spark.read.parquet(paths.table(star.INDICATOR_TABLE)),
-        star.SUBSTANCE_TABLE: spark.read.parquet(paths.table(star.SUBSTANCE_TABLE)),
-        star.LOCATION_TABLE: spark.read.parquet(paths.table(star.LOCATION_TABLE)),
-    }
+    return {name: read_stored(spark, paths.table(name), schema) for name, schema in star.SCHEMAS.items()}
 
 
 def write_dimension(dim: DataFrame, key: str, path: str) -> None:
     star.order_dim(dim, key).write.mode("overwrite").parquet(path)
 
 
+def write_star(clean: DataFrame, out_dir: str, keys: tuple[str, ...] = ("source_file", "line_no")) -> None:
+    """Write the fact table and the dimensions that the clean rows yield."""
+    paths = StarPaths(out_dir)
+    write_fact(star.fact(clean), paths.table(star.FACT_TABLE))
+    write_dimension(star.indicator_dim(clean), "code", paths.table(star.INDICATOR_TABLE))
+    write_dimension(star.substance_dim(clean, keys), "substance", paths.table(star.SUBSTANCE_TABLE))
+    write_dimension(star.location_dim(clean), "oktmo_code", paths.table(star.LOCATION_TABLE))
+
+
 def run_load(
     spark: SparkSession,
     raw: DataFrame,
@@ -125,18 +137,11 @@ def run_load(
     one-row run summary (counts, orphan keys, status). ``keys`` identify a
     delivered row and order rows as in their files (for rows read straight
     from files, :data:`airledger.sources.csv_files.ORDER_KEY`)."""
-    paths = StarPaths(out_dir)
     earlier = staged_paths()
     staged = stage(stage_complete_rows(raw, keys=keys), "complete-rows")
-    clean = staged.where(F.col("is_clean"))
-
-    write_fact(star.fact(clean), paths.table(star.FACT_TABLE))
-    write_dimension(star.indicator_dim(clean), "code", paths.table(star.INDICATOR_TABLE))
-    write_dimension(star.substance_dim(clean, keys), "substance", paths.table(star.SUBSTANCE_TABLE))
-    write_dimension(star.location_dim(clean), "oktmo_code", paths.table(star.LOCATION_TABLE))
+    write_star(staged.where(F.col("is_clean")), out_dir, keys)
 
-    tables = {name: spark.read.parquet(paths.table(name)) for name in (
-        star.FACT_TABLE, star.INDICATOR_TABLE, star.SUBSTANCE_TABLE, star.LOCATION_TABLE)}
+    tables = read_star(spark, out_dir)
     counts = {name: df.count() for name, df in tables.items()}
     orphans = {"code": 0, "substance": 0, "oktmo_code": 0}
     if validate:
@@ -162,6 +167,5 @@ def run_load(
 def write_current_fact(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write clean rows (with source file and line) as a fact table
     partitioned by year, replacing earlier contents, and read it back."""
-    columns = rows.columns
     write_fact(rows, path)
-    return spark.read.parquet(path).select(*columns)
+    return read_stored(spark, path, rows.schema)

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import clean as cleaning
-from airledger.operators import clusters, enrich, quality, reports, star, stats, trends, versions
+from airledger.operators import clusters, enrich, quality, redelivery, reports, star, stats, territories, trends, versions
 from airledger.operators import selection as sel_ops
+from airledger.operators.joins import join_small
 from airledger.operators.selection import SECTION_ONE, Selection
-from airledger.plans import dashboard, delivery_load, load, merge
-from airledger.session import checkpoint_dir, work_dir
+from airledger.plans import dashboard, delivery_load, load, merge, refresh
+from airledger.session import checkpoint_dir, stage, work_dir
 from airledger.sources import delivery, tables
 from airledger.streaming import ingest
 
@@ -137,6 +138,15 @@ def resolve_labels(spark: SparkSession, tables_dir: str, labels: DataFrame) -> D
     return sel_ops.resolve_labels(substance_options(spark, tables_dir), labels)
 
 
+def resolve_selection(
+    spark: SparkSession, tables_dir: str, section: DataFrame, substance_labels: DataFrame, code_labels: DataFrame
+) -> DataFrame:
+    """Keys of everything picked in the selection panel (each a DataFrame with a ``label`` column)."""
+    return sel_ops.resolve_selection(
+        section, substance_labels, code_labels, substance_options(spark, tables_dir), code_options(spark, tables_dir)
+    )
+
+
 def facets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct sections, years, regions, substances and codes users can filter on."""
     return sel_ops.facets(enriched_input(spark, tables_dir))
@@ -263,6 +273,13 @@ def section_year_region_totals(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.section_year_region_totals(enriched_input(spark, tables_dir))
 
 
+def territory_level_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region totals by delivered territorial level, with what region-wide rows count twice."""
+    clean = clean_input(spark, tables_dir, extra=("location_level",))
+    enriched = enrich.enriched_view(clean, *tables.dimensions(spark, tables_dir), extra=("location_level",))
+    return reports.territory_level_totals(enriched)
+
+
 # ---------------------------------------------------------------- delivered text files
 
 
@@ -315,6 +332,20 @@ def restated_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def totals_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reporting year's emissions as they were known at the end of every calendar year."""
+    return versions.known_totals(
+        clean_input(spark, tables_dir), tables.delivery_files(spark, tables_dir), spark.conf.get("spark.sql.session.timeZone")
+    )
+
+
+def file_correction_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each corrected file moves the total and the region and substance totals."""
+    return versions.correction_impact(
+        enriched_input(spark, tables_dir), tables.delivery_files(spark, tables_dir), tables.emission_rows(spark, tables_dir)
+    )
+
+
 def delivery_lag_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reporting year, how late its figures were delivered."""
     return versions.delivery_lag(
@@ -378,6 +409,68 @@ def label_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_collisions(substance_catalog_input(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- keys and names
+
+
+def unique_key_dimensions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write indicator and territory dimensions with one row per key; return both, with the
+    number of descriptions each key had and of rows that have the one kept."""
+    out = load.StarPaths(out_dir or work_dir(spark, "unique-dimensions"))
+    clean = clean_input(spark, tables_dir, extra=("indicator", *territories.NAMES))
+    counts = stage(territories.description_counts(clean), "descriptions")
+    parts = []
+    for name, key, dim in zip(("indicator_codes", "location_codes"), ("code", "oktmo_code"), territories.unique_key_dimensions(counts), strict=True):
+        dim = stage(dim, name)
+        load.write_dimension(dim.drop("variants", "rows"), key, out.table(name))
+        parts.append(dim.withColumnRenamed(key, "key_value").withColumn("dimension", F.lit(name)))
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).select(
+        "dimension", "key_value", "indicator", *territories.NAMES, "variants", "rows"
+    )
+
+
+def territory_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the territory dimension with the years in which each name was in use."""
+    path = out_dir or work_dir(spark, "territory-history")
+    history = territories.territory_history(clean_input(spark, tables_dir, extra=territories.NAMES))
+    load.write_dimension(history, "oktmo_code", path)
+    return load.read_stored(spark, path, history.schema)
+
+
+def repair_orphan_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows whose indicator or territory code could be repaired, with the repaired codes."""
+    indicators, _, locations = tables.dimensions(spark, tables_dir)
+    repaired = territories.repair_keys(clean_input(spark, tables_dir), indicators, locations)
+    return repaired.where("code_repaired or territory_repaired").select(
+        "source_file", "line_no", "code", "oktmo_code", "code_repaired", "territory_repaired"
+    )
+
+
+def locate_uncoded_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The territory, found by its names, of fact rows without a known territory code."""
+    locations = tables.read_table(spark, tables_dir, tables.LOCATION_CODES)
+    uncoded = territories.without_known_code(clean_input(spark, tables_dir, extra=territories.NAMES), locations)
+    located = territories.locate_rows(stage(uncoded, "uncoded"), locations)
+    return located.select("source_file", "line_no", F.col("found_code").alias("oktmo_code"))
+
+
+def corrected_region_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regional totals in which each fact counts once and no territory is lost, next to
+    the totals that the reports show."""
+    indicators, _, locations = tables.dimensions(spark, tables_dir)
+    facts = single_delivery_input(spark, tables_dir, extra=territories.NAMES).where("value > 0 and year is not null")
+    facts = stage(territories.repair_keys(facts, indicators, locations), "single-facts")
+    located = territories.locate_rows(territories.without_known_code(facts, locations), locations)
+    coded = facts.select("section", "year", "value", "oktmo_code").union(located.select("section", "year", "value", "found_code"))
+    regions = territories.most_frequent(
+        locations.where("oktmo_code is not null and region is not null"), ["oktmo_code"], ["region"]
+    ).select("oktmo_code", "region")
+    # A located fact appears a second time with its unknown code, which has no region and drops out here.
+    corrected = reports.section_year_region_totals(join_small(coded, regions, "oktmo_code", "inner"))
+    reported = section_year_region_totals(spark, tables_dir).toDF("section", "year", "region", "reported_value", "reported_rows")
+    none = {"value": 0.0, "rows": 0, "reported_value": 0.0, "reported_rows": 0}
+    return corrected.join(reported, ["section", "year", "region"], "full").na.fill(none)
+
+
 # ---------------------------------------------------------------- trends and distributions
 
 
@@ -386,6 +479,11 @@ def region_yoy_by_substance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.region_yoy_by_substance(enriched_input(spark, tables_dir))
 
 
+def like_for_like_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each region's yearly change among what was reported in both years, and what started or ended."""
+    return trends.like_for_like_change(enriched_input(spark, tables_dir))
+
+
 def substance_share_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each substance's share of its region's yearly emissions."""
     return trends.substance_share_by_region(enriched_input(spark, tables_dir))
@@ -459,6 +557,45 @@ def load_current_versions(spark: SparkSession, tables_dir: str, out_dir: str | N
     return load.write_current_fact(spark, current, out_dir or work_dir(spark, "current-fact"))
 
 
+def validate_loaded_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the load, then profile each table it wrote and check the references between them."""
+    out = out_dir or work_dir(spark, "star")
+    load.run_load(spark, tables.emission_rows(spark, tables_dir), out, validate=False)
+    return quality.validate_tables(load.read_star(spark, out), star.FACT_TABLE)
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that were delivered again under a new name, with the file that came first."""
+    contents = redelivery.file_contents(tables.emission_rows(spark, tables_dir), tables.delivery_lines(spark, tables_dir))
+    return redelivery.redelivered_files(stage(contents, "file-contents"), tables.delivery_files(spark, tables_dir))
+
+
+def single_delivery_input(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Clean rows without those of replaced files and of files delivered again."""
+    current = versions.current_versions(tables.delivery_files(spark, tables_dir))
+    not_counted = redelivery.files_not_counted(current, redelivered_files(spark, tables_dir))
+    names = not_counted.select(F.col("file_name").alias("source_file"))
+    clean = clean_input(spark, tables_dir, extra)
+    return join_small(clean, names, "source_file", "left_anti", materialize=True).select(*clean.columns)
+
+
+def load_each_delivery_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fact rows in which neither a replaced nor a repeated delivery counts twice, written by year."""
+    rows = single_delivery_input(spark, tables_dir)
+    return load.write_current_fact(spark, rows, out_dir or work_dir(spark, "single-fact"))
+
+
+def refresh_reporting_tables(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild and publish the reporting tables from all deliveries; what became of each file."""
+    return refresh.refresh_tables(
+        spark,
+        tables.emission_rows(spark, tables_dir),
+        tables.delivery_lines(spark, tables_dir),
+        tables.delivery_files(spark, tables_dir),
+        root or work_dir(spark, "reporting"),
+    )
+
+
 def merge_corrected_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply delivered files in order into an incrementally maintained fact table."""
     return merge.merge_corrected(
