@@ -8,7 +8,7 @@ k-means (k-means|| initialisation), so the fit runs on the executors.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,18 +32,19 @@ def territory_profiles(enriched: DataFrame) -> DataFrame:
 
 def territory_clusters(enriched: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = SEED) -> DataFrame:
     """Cluster number, total tonnes and main substance of every territory."""
-    profiles = territory_profiles(enriched)
+    # One row per territory and substance: written once for the many passes of the fit.
+    profiles = stage(territory_profiles(enriched), "profiles")
     substances = [r[0] for r in profiles.select("substance").distinct().orderBy("substance").collect()]
-    wide = profiles.groupBy("oktmo_code").pivot("substance", substances).agg(F.first("share")).na.fill(0.0)
-    columns = [c for c in wide.columns if c != "oktmo_code"]
-    renamed = wide.select("oktmo_code", *[F.col(f"`{c}`").alias(f"s{i}") for i, c in enumerate(columns)])
-    features = VectorAssembler(inputCols=[f"s{i}" for i in range(len(columns))], outputCol="features").transform(renamed)
-    # One row per territory: written once so the fit's many passes reread it
-    # instead of recomputing it from the facts.
-    features = stage(features.select("oktmo_code", "features"), "profiles")
-    n = features.count()
-    model = KMeans(k=max(1, min(k, n)), seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    assigned = model.transform(features).select("oktmo_code", F.col("cluster").cast("int").alias("cluster"))
+    shares = F.map_from_entries(F.collect_list(F.struct("substance", "share")))
+    vector = array_to_vector(F.transform(F.lit(substances), lambda s: F.coalesce(F.try_element_at(F.col("shares"), s), F.lit(0.0))))
+    features = profiles.groupBy("oktmo_code").agg(shares.alias("shares")).select("oktmo_code", vector.alias("features"))
+    k = min(k, features.count())
+    if k > 1:
+        features = stage(features, "features")
+        features = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features).transform(features)
+    else:  # a fit needs two clusters at least
+        features = features.withColumn("cluster", F.lit(0))
+    assigned = features.select("oktmo_code", F.col("cluster").cast("int").alias("cluster"))
     main = profiles.groupBy("oktmo_code").agg(
         F.max_by("substance", F.struct("share", "substance")).alias("main_substance"),
         F.sum("value").alias("tonnes"),

@@ -140,10 +140,10 @@ def fanout_inflation(positive_facts: DataFrame, enriched: DataFrame, dims: dict[
             dims[name].where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("dim_rows"))
             .where(F.col("dim_rows") >= 2)
         )
-        fact_sum = positive_facts.groupBy(key).agg(exact_sum("value").alias("fact_value"))
-        joined_sum = enriched.groupBy(key).agg(exact_sum("value").alias("joined_value"))
-        rows = join_small(fact_sum, repeated, key, "inner")
-        rows = join_small(rows, joined_sum, key, "left")
+        # Only the repeated keys' rows are summed.
+        fact_sum = join_small(positive_facts, repeated, key, "inner").groupBy(key, "dim_rows").agg(exact_sum("value").alias("fact_value"))
+        joined_sum = join_small(enriched, repeated, key, "left_semi").groupBy(key).agg(exact_sum("value").alias("joined_value"))
+        rows = join_small(fact_sum, joined_sum, key, "left")
         parts.append(
             rows.select(
                 F.lit(name).alias("dimension"),

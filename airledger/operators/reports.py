@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from airledger.functions.numeric import as_double, exact_sum, kilotonnes, pct_change, round_half_even, trend
 from airledger.operators.joins import join_small
 from airledger.operators.stats import by_rank, exact_median
+from airledger.session import stage
 
 TOP_LOCATIONS = 15
 TOP_DISTRICTS = 20
@@ -35,10 +36,9 @@ def _non_null(df: DataFrame, keys) -> DataFrame:
     return df.where(cond)
 
 
-def sum_by(sel: DataFrame, keys, name: str = "value", exact_out: bool = False) -> DataFrame:
+def sum_by(sel: DataFrame, keys, name: str = "value") -> DataFrame:
     """Exact sum of ``value`` per non-NULL key combination."""
-    total = exact_sum("value")
-    return _non_null(sel, keys).groupBy(*keys).agg((total if exact_out else as_double(total)).alias(name))
+    return _non_null(sel, keys).groupBy(*keys).agg(exact_sum("value").alias(name))
 
 
 def report_groups(sel: DataFrame, level: str = "region") -> DataFrame:
@@ -79,10 +79,10 @@ def kpis(sel: DataFrame, level: str = "region") -> DataFrame:
 def top_locations(sel: DataFrame, level: str = "region", n: int = TOP_LOCATIONS) -> DataFrame:
     """Sums by (location, substance label) for the ``n`` locations with the
     greatest totals; ties go to the smaller name."""
-    grouped = sum_by(sel, [level, "substance_display"], exact_out=True)
+    grouped = sum_by(sel, [level, "substance_display"])
     top = (
         grouped.groupBy(level)
-        .agg(F.sum("value").alias("total"))
+        .agg(exact_sum("value").alias("total"))
         .orderBy(F.desc("total"), F.asc(level))
         .limit(n)
         .select(level)
@@ -111,8 +111,8 @@ def by_year_code(sel: DataFrame) -> DataFrame:
     return sum_by(sel, ["year", "code", "indicator"])
 
 
-def annual_totals(sel: DataFrame, exact_out: bool = False) -> DataFrame:
-    return sum_by(sel, ["substance", "year"], exact_out=exact_out)
+def annual_totals(sel: DataFrame) -> DataFrame:
+    return sum_by(sel, ["substance", "year"])
 
 
 def by_region(sel: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def by_region(sel: DataFrame) -> DataFrame:
 
 def top_districts(sel: DataFrame, n: int = TOP_DISTRICTS) -> DataFrame:
     """The ``n`` (region, district) groups with the greatest sums."""
-    grouped = sum_by(sel, ["region", "municipal_district"], exact_out=True)
+    grouped = sum_by(sel, ["region", "municipal_district"])
     return grouped.orderBy(F.desc("value"), "region", "municipal_district").limit(n).select(
         "region", "municipal_district", as_double("value").alias("value")
     )
@@ -145,7 +145,7 @@ def compare_with_previous(totals: DataFrame, series: list[str], value: str = "va
 
 def year_over_year(sel: DataFrame, catalog: DataFrame) -> DataFrame:
     """Change of each substance's annual total against its previous year present."""
-    compared = compare_with_previous(annual_totals(sel, exact_out=True), ["substance"])
+    compared = compare_with_previous(annual_totals(sel), ["substance"])
     labelled = join_small(compared, catalog.select("substance", "label"), "substance", "left")
     return labelled.select(
         "substance",
@@ -171,7 +171,7 @@ def detail(sel: DataFrame, level: str = "region") -> DataFrame:
     """Tonnes (2 dp) and kilotonnes (3 dp) per region (and district at
     district level), code, description, substance, label and year."""
     keys = _detail_keys(level)
-    grouped = sum_by(sel, keys, name="total", exact_out=True)
+    grouped = sum_by(sel, keys, name="total")
     total = as_double("total")
     return grouped.select(
         *keys,
@@ -184,12 +184,13 @@ def tonnes_stats(detail_rows: DataFrame, key: str) -> DataFrame:
     """Sum, mean, exact median and maximum of the detail rows' rounded tonnes
     per ``key``, each rounded to one decimal.
 
-    The detail rows are stored once, in the order the median needs, in the shared
-    checkpoint folder.
+    The detail rows are stored in the shared checkpoint folder, in the order the
+    median needs.
     """
     t = F.col("tonnes")
     rows = detail_rows.where(F.col(key).isNotNull()).select(key, t, F.xxhash64(*detail_rows.columns).alias("tie"), F.lit(1).alias("n"))
-    rows = by_rank(rows, key, "tonnes", "tie")
+    # Stored first, because dealing rows to ranges reads them twice.
+    rows = by_rank(stage(rows, "detail"), key, "tonnes", "tie")
     agg = rows.groupBy(key).agg(
         exact_sum(t).alias("total"),
         (exact_sum(t) / F.count(t)).alias("mean"),

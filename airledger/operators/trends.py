@@ -15,10 +15,12 @@ from airledger.functions.numeric import as_double, exact_sum, pct_change, round_
 from airledger.operators.reports import compare_with_previous, sum_by
 from airledger.session import stage
 
+LONGEST_SPAN = 1_000_000
+
 
 def region_yoy_by_substance(enriched: DataFrame) -> DataFrame:
     """Change of every substance in every region against its previous year present."""
-    sums = sum_by(enriched, ["region", "substance", "year"], exact_out=True)
+    sums = sum_by(enriched, ["region", "substance", "year"])
     compared = compare_with_previous(sums, ["region", "substance"])
     return compared.select(
         "region",
@@ -32,7 +34,7 @@ def region_yoy_by_substance(enriched: DataFrame) -> DataFrame:
 
 def substance_share_by_region(enriched: DataFrame) -> DataFrame:
     """Each substance's share of its region's yearly emissions."""
-    sums = sum_by(enriched, ["region", "year", "substance"], exact_out=True)
+    sums = sum_by(enriched, ["region", "year", "substance"])
     total = F.sum("value").over(Window.partitionBy("region", "year"))
     return sums.select(
         "region",
@@ -45,7 +47,7 @@ def substance_share_by_region(enriched: DataFrame) -> DataFrame:
 
 def territory_rank_in_region(enriched: DataFrame) -> DataFrame:
     """Rank of each territory within its region and year (ties share a rank)."""
-    sums = sum_by(enriched, ["region", "year", "oktmo_code"], exact_out=True)
+    sums = sum_by(enriched, ["region", "year", "oktmo_code"])
     rank = F.rank().over(Window.partitionBy("region", "year").orderBy(F.desc("value")))
     return sums.select(
         "region", "year", "oktmo_code", as_double("value").alias("value"), rank.cast("int").alias("rank")
@@ -54,7 +56,7 @@ def territory_rank_in_region(enriched: DataFrame) -> DataFrame:
 
 def cumulative_region_totals(enriched: DataFrame) -> DataFrame:
     """Running total of each region's emissions over its years."""
-    sums = sum_by(enriched, ["region", "year"], exact_out=True)
+    sums = sum_by(enriched, ["region", "year"])
     running = F.sum("value").over(
         Window.partitionBy("region").orderBy("year").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -99,7 +101,7 @@ def emission_trend_forecast(enriched: DataFrame, min_years: int = 3) -> DataFram
     value, which keeps it accurate although years are large numbers; the
     window holding a series' yearly sums is a few rows long.
     """
-    sums = sum_by(enriched, ["region", "substance", "year"], exact_out=False)
+    sums = sum_by(enriched, ["region", "substance", "year"])
     series = Window.partitionBy("region", "substance")
     x = F.col("year").cast("double")
     centred = sums.select(
@@ -132,7 +134,12 @@ def emission_trend_forecast(enriched: DataFrame, min_years: int = 3) -> DataFram
 def year_coverage_gaps(clean: DataFrame) -> DataFrame:
     """Territory and substance series with years missing between their first
     and last year. Each series keeps only its set of distinct years, which a
-    partial aggregate builds on the map side."""
+    partial aggregate builds on the map side.
+
+    A series over more than ``LONGEST_SPAN`` years, as a mistyped year such as
+    2000000000 makes, fails the job with the series' name: its missing years
+    would not fit in memory.
+    """
     rows = clean.where(F.col("oktmo_code").isNotNull() & F.col("year").isNotNull())
     series = rows.groupBy("oktmo_code", "substance").agg(
         F.min("year").alias("first_year"),
@@ -142,9 +149,10 @@ def year_coverage_gaps(clean: DataFrame) -> DataFrame:
     span = F.sequence(
         (F.col("first_year") + 1).cast("bigint"), (F.col("last_year") - 1).cast("bigint")
     )
-    missing = F.when(
-        F.col("last_year") - F.col("first_year") >= 2, F.array_sort(F.array_except(span, F.col("present")))
+    length = F.col("last_year").cast("bigint") - F.col("first_year")
+    too_long = F.raise_error(F.concat_ws(" ", F.lit("years too far apart in territory"), "oktmo_code", F.lit("substance"), "substance"))
+    missing = F.when(length > LONGEST_SPAN, too_long.cast("array<bigint>")).when(
+        length >= 2, F.array_sort(F.array_except(span, F.col("present")))
     )
     out = series.select("oktmo_code", "substance", "first_year", "last_year", missing.alias("missing_years"))
     return out.where(F.size("missing_years") > 0)
-

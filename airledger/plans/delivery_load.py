@@ -12,62 +12,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airledger.operators.clean import DEFAULT_RULES, CleanRules, classify, clean_rows, tokens_to_null
+from airledger.functions.text import parse_year
+from airledger.operators.clean import DEFAULT_RULES, CleanRules, classify, tokens_to_null
 from airledger.operators.joins import join_small
 from airledger.plans.file_store import FileStore
+from airledger.session import stage
 from airledger.sources.delivery import MIN_WIDTH, headers, parse_lines
 
 STATUS_TOO_FEW_COLUMNS = "too_few_columns"
 STATUS_BAD_VALUE = "bad_value"
 STATUS_LOADED = "loaded"
 
-CHECKED = ("section", "code", "substance", "value")
+FACTS = ("section", "code", "substance", "oktmo_code", "year", "value")
 
 
-def value_checks(parsed: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
-    """Parsed rows with ``is_complete`` and ``bad_value`` (a complete row whose
-    value does not read as a number, whatever its substance)."""
-    nulled = tokens_to_null(parsed.select("file_name", "line_no", *CHECKED), CHECKED[:-1])
-    return classify(nulled, rules, fail_on_bad_value=False).select(
-        "file_name",
-        "line_no",
-        "value",
-        "is_complete",
-        "bad_value",
+def typed_lines(lines: DataFrame, widths: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
+    """Every parsed line as a typed row with ``is_clean`` and ``bad_value`` (a complete
+    row whose value does not read as a number, whatever its substance)."""
+    parsed = parse_lines(lines, widths).select("file_name", "line_no", *FACTS)
+    checked = classify(tokens_to_null(parsed, FACTS[:-1]), rules, fail_on_bad_value=False)
+    return checked.select(
+        "file_name", "line_no", *FACTS[:4], parse_year(F.col("year")).alias("year"), F.col("parsed_value").alias("value"),
+        "is_clean", "bad_value", F.when(F.col("bad_value"), F.col("value")).alias("bad_text"),
     )
 
 
 def value_format_errors(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
     """Delivered lines whose value would abort a load: file, line and value text."""
-    checks = value_checks(parse_lines(lines), rules)
-    return checks.where("bad_value").select("file_name", "line_no", "value")
-
-
-def failed_files(parsed: DataFrame, widths: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
-    """Files that fail, with their reason."""
-    too_few = widths.where(F.col("width") < MIN_WIDTH).select(
-        "file_name", F.lit(STATUS_TOO_FEW_COLUMNS).alias("status")
-    )
-    bad = (
-        value_checks(parsed, rules)
-        .groupBy("file_name")
-        .agg(F.max(F.col("bad_value").cast("int")).alias("bad"))
-        .where(F.col("bad") == 1)
-        .select("file_name", F.lit(STATUS_BAD_VALUE).alias("status"))
-    )
-    return too_few.unionByName(bad)
+    bad = typed_lines(lines, headers(lines), rules).where("bad_value")
+    return bad.select("file_name", "line_no", F.col("bad_text").alias("value"))
 
 
-def load_files(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
-    """Clean rows of every delivered file that does not fail. Needs the
-    shared checkpoint folder."""
-    widths = headers(lines)
-    parsed = parse_lines(lines, widths)
-    failed = failed_files(parsed, widths, rules)
+def load_files(lines: DataFrame, rules: CleanRules = DEFAULT_RULES, typed: DataFrame | None = None) -> DataFrame:
+    """Clean rows of every delivered file that does not fail. Needs the shared
+    checkpoint folder. ``typed`` may hold the :func:`typed_lines` of ``lines``."""
+    typed = typed_lines(lines, headers(lines), rules) if typed is None else typed
+    # A header that is too short leaves no parsed line, so only broken values are left to find.
     # The failing files are an aggregate over all lines, computed once and read back.
-    good = join_small(parsed, failed.select("file_name"), "file_name", "left_anti", materialize=True)
-    # Failing files are gone, so no remaining row can hold a broken value.
-    return clean_rows(good, keys=("file_name", "line_no"), rules=rules, fail_on_bad_value=False)
+    failed = typed.where("bad_value").select("file_name").distinct()
+    good = join_small(typed.where("is_clean"), failed, "file_name", "left_anti", materialize=True)
+    return good.select("file_name", "line_no", *FACTS)
 
 
 def load_into(spark: SparkSession, lines: DataFrame, root: str, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
@@ -75,23 +59,22 @@ def load_into(spark: SparkSession, lines: DataFrame, root: str, rules: CleanRule
     fact rows. Failing files go on record with their reason and are not retried."""
     store = FileStore(spark, root)
     new = store.new(lines, "file_name")
-    rows = load_files(new, rules)
-    status = file_status(new, rules).select("file_name", "status")
-    store.append({"facts": rows}, status)
+    typed = stage(typed_lines(new, headers(new), rules), "typed-lines")
+    rows = load_files(new, rules, typed)
+    store.append({"facts": rows}, file_status(new, rules, typed))
     return store.read("facts", rows)
 
 
-def file_status(lines: DataFrame, rules: CleanRules = DEFAULT_RULES) -> DataFrame:
+def file_status(lines: DataFrame, rules: CleanRules = DEFAULT_RULES, typed: DataFrame | None = None) -> DataFrame:
     """Per delivered file: load status, rows parsed and rows loaded.
 
     The row counts and the value check come from one aggregate over the
-    parsed rows; the rest are per-file tables.
+    parsed rows; the rest are per-file tables. ``typed`` may hold the
+    :func:`typed_lines` of ``lines``.
     """
     widths = headers(lines)
-    parsed = parse_lines(lines, widths)
-    nulled = tokens_to_null(parsed.select("file_name", *CHECKED), CHECKED[:-1])
-    checked = classify(nulled, rules, fail_on_bad_value=False)
-    per_file = checked.groupBy("file_name").agg(
+    typed = typed_lines(lines, widths, rules) if typed is None else typed
+    per_file = typed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.max(F.col("bad_value").cast("int")).alias("bad"),
         F.count_if(F.col("is_clean")).alias("rows_clean"),

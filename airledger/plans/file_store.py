@@ -3,7 +3,8 @@
 Layout under ``root``: each run appends a folder ``run=<id>`` to every table and,
 last of all, its list of files to ``files``. Readers see only runs whose list is
 there, so a run that was stopped halfway leaves nothing visible and is simply
-repeated, and a file that is on a list is never taken in again.
+repeated, and a file that is on a list is never taken in again. What a stopped run
+wrote stays unread in its folder until the storage's owner removes it.
 """
 
 from __future__ import annotations

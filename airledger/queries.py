@@ -17,7 +17,7 @@ from airledger.operators import clusters, enrich, quality, redelivery, reports,
 from airledger.operators import selection as sel_ops
 from airledger.operators.joins import join_small
 from airledger.operators.selection import SECTION_ONE, Selection
-from airledger.plans import dashboard, delivery_load, load, merge, refresh
+from airledger.plans import dashboard, delivery_load, load, merge, quarantine, refresh
 from airledger.session import checkpoint_dir, stage, work_dir
 from airledger.sources import delivery, tables
 from airledger.streaming import ingest
@@ -596,6 +596,14 @@ def refresh_reporting_tables(spark: SparkSession, tables_dir: str, root: str | N
     )
 
 
+def load_with_quarantine(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Load all deliveries line by line; return the lines set aside and why."""
+    set_aside = quarantine.load_with_quarantine(
+        spark, tables.emission_rows(spark, tables_dir), tables.delivery_lines(spark, tables_dir), root or work_dir(spark, "quarantine")
+    )
+    return set_aside.drop("text")
+
+
 def merge_corrected_files(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply delivered files in order into an incrementally maintained fact table."""
     return merge.merge_corrected(

@@ -53,32 +53,35 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.select("file_name", F.size(split_fields(text)).alias("width"))
 
 
-def parse_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
-    """Rows of the fourteen raw fields for every kept data line.
+def split_lines(lines: DataFrame, widths: DataFrame, how: str = "inner") -> DataFrame:
+    """Every data line (neither header nor empty) with its ``width``, its ``fields`` as
+    an array, ``fits`` and, on lines that fit, the fourteen raw fields.
 
-    A file whose header has fewer than fourteen fields yields nothing; empty
-    lines and lines with more fields than the header are skipped; shorter
-    lines are padded with NULL.
+    With ``how="left"``, lines of files that ``widths`` lacks stay too; they never fit.
     """
-    widths = headers(lines) if widths is None else widths
     text = strip_line_end(F.col("line"))
     # Fields are unquoted once per line, as an array, then picked by position.
     data = lines.where((F.col("line_no") != 1) & (text != F.lit(""))).select(
-        "file_name", "line_no", F.transform(split_fields(text), unquote).alias("fields")
+        "file_name", "line_no", "line", F.transform(split_fields(text), unquote).alias("fields")
     )
-    usable = widths.where(F.col("width") >= MIN_WIDTH)
-    joined = join_small(data, usable, "file_name", "inner")
-    fits = F.size("fields") <= F.col("width")
+    joined = join_small(data, widths.select("file_name", "width"), "file_name", how)
+    fits = F.coalesce((F.col("width") >= MIN_WIDTH) & (F.size("fields") <= F.col("width")), F.lit(False))
     # A field exists only on a line that fits the header and within the
     # header's width, so skipped lines carry no field at all. Stated this
     # way, a later check on the fields (such as the cleaning check that fails
     # a job on a broken number) gives the same answer wherever the optimizer
     # places it relative to the join.
-    return joined.where(fits).select(
-        "file_name",
-        "line_no",
-        *[
-            F.when(fits & (F.col("width") > F.lit(i)), F.get(F.col("fields"), i)).alias(name)
-            for i, name in enumerate(RAW_FIELDS)
-        ],
-    )
+    picked = [F.when(fits & (F.col("width") > F.lit(i)), F.get(F.col("fields"), i)).alias(name) for i, name in enumerate(RAW_FIELDS)]
+    return joined.select("file_name", "line_no", "line", "width", "fields", fits.alias("fits"), *picked)
+
+
+def parse_lines(lines: DataFrame, widths: DataFrame | None = None) -> DataFrame:
+    """Rows of the fourteen raw fields for every kept data line.
+
+    A file whose header has fewer than fourteen fields yields nothing; empty
+    lines and lines with more fields than the header are skipped; shorter
+    lines are padded with NULL.
+    """
+    widths = headers(lines) if widths is None else widths
+    split = split_lines(lines, widths.where(F.col("width") >= MIN_WIDTH))
+    return split.where("fits").select("file_name", "line_no", *RAW_FIELDS)

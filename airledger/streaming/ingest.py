@@ -28,7 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 from airledger.functions.numeric import as_double, exact_sum
 from airledger.operators.clean import clean_rows
 from airledger.operators.enrich import enriched_view
-from airledger.plans.delivery_load import file_status, load_files
+from airledger.plans.delivery_load import file_status, load_files, typed_lines
+from airledger.session import stage
+from airledger.sources.delivery import headers
 
 FILE_BUCKETS = 64
 
@@ -38,6 +40,10 @@ LOADED_ROWS_SCHEMA = (
 )
 
 
+STATUS_SCHEMA = "file_name string, status string, rows_read bigint, rows_clean bigint, batch int"
+STAGED_LINES_SCHEMA = "file_name string, line_no bigint, line string, bucket int, batch bigint"
+
+
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
@@ -118,14 +124,15 @@ def load_streamed_files(lines: DataFrame, root: str, checkpoint: str, trigger_on
         touched = bucketed.select("file_name", "bucket").distinct().cache()
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
         staged = (
-            spark.read.parquet(staged_path)
+            spark.read.schema(STAGED_LINES_SCHEMA).parquet(staged_path)
             .where(F.col("bucket").isin(buckets) & (F.col("batch") <= batch_id))
             .join(touched.select("file_name"), "file_name", "left_semi")
             .select("file_name", "line_no", "line")
             .dropDuplicates(["file_name", "line_no"])
         )
-        status = file_status(staged).withColumn("batch", F.lit(batch_id))
-        rows = load_files(staged).withColumn("batch", F.lit(batch_id))
+        typed = stage(typed_lines(staged, headers(staged)), "typed-lines")
+        status = file_status(staged, typed=typed).withColumn("batch", F.lit(batch_id))
+        rows = load_files(staged, typed=typed).withColumn("batch", F.lit(batch_id))
         for df, name in ((rows, "rows"), (status, "status")):
             (
                 df.write.mode("overwrite")
@@ -142,7 +149,7 @@ def load_streamed_files(lines: DataFrame, root: str, checkpoint: str, trigger_on
 def streamed_file_rows(spark: SparkSession, root: str) -> DataFrame:
     """Current rows of the streamed files: each file's latest verdict, and its
     rows from that batch when it loaded."""
-    status = spark.read.parquet(_path(root, "status"))
+    status = spark.read.schema(STATUS_SCHEMA).parquet(_path(root, "status"))
     latest = status.groupBy("file_name").agg(F.max("batch").alias("batch"))
     # Explicit schema: when no file has loaded yet the folder holds no data file.
     rows = spark.read.schema(LOADED_ROWS_SCHEMA).parquet(_path(root, "rows"))
@@ -151,6 +158,6 @@ def streamed_file_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streamed_file_status(spark: SparkSession, root: str) -> DataFrame:
-    status = spark.read.parquet(_path(root, "status"))
+    status = spark.read.schema(STATUS_SCHEMA).parquet(_path(root, "status"))
     latest = status.groupBy("file_name").agg(F.max("batch").alias("batch"))
     return status.join(latest, ["file_name", "batch"], "left_semi").drop("batch")

@@ -66,3 +66,10 @@ def test_median_of_a_group_split_over_ranges(spark):
     for key, x, n, _ in rows:
         values.setdefault(key, []).extend([x] * n)
     assert found == {key: median(xs) for key, xs in values.items()}
+
+
+def test_equal_totals_go_to_the_smaller_name(spark):
+    # 0.1 + 0.2 + 0.3 is a little more than 0.6 when added as doubles.
+    rows = [("B", "x", 0.1), ("B", "y", 0.2), ("B", "z", 0.3), ("A", "x", 0.6)]
+    top = reports.top_locations(spark.createDataFrame(rows, "region string, substance_display string, value double"), n=1)
+    assert {r.region for r in top.collect()} == {"A"}
