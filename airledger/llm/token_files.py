@@ -117,6 +117,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
                     yield close()
                     written += held
                     doc_ids, texts, held, number = [], [], 0, number + 1
+        coder.forget()
         if texts:
             yield close()
 
