@@ -4,19 +4,20 @@ import hashlib
 import itertools
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import cells, exact_dedup, near_dedup, sharding
+from airledger.llm import cells, exact_dedup, near_dedup, packing, sharding
 from airledger.llm.common import connected_components
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.language_model import score_documents
 from airledger.llm.mixing import mix_documents, repeat_documents, route, source_targets
 from airledger.llm.near_dedup import near_duplicates
-from airledger.llm.packing import balance, pack, pack_documents
+from airledger.llm.packing import balance, fill, pack_documents
 from airledger.llm.quality import fit_quality, score_quality
 from airledger.llm.sharding import shard_documents
 from airledger.llm.token_files import EliasFano, read_token_files, write_token_files
@@ -182,21 +183,39 @@ def test_elias_fano(values):
     assert [packed.select(k) for k in range(len(values))] == values
 
 
-def test_packing(docs, rows, empty):
-    pieces = pack_documents(docs).toPandas()
-    assert pieces.groupby("sequence_id").length.sum().max() <= 2048
+@pytest.mark.parametrize("partitions", [1, 40])
+def test_packing_holds_every_id_once(docs, rows, empty, monkeypatch, partitions):
+    monkeypatch.setattr(packing, "BLOCK_TOKENS", 6000)
+    pieces = pack_documents(docs.repartition(partitions)).toPandas()
     for _, sequence in pieces.sort_values("offset").groupby("sequence_id"):
         assert (sequence.offset == sequence.length.cumsum() - sequence.length).all()
-    covered = pieces[pieces.doc_id == 60].sort_values("start")
-    assert (covered.start == covered.length.cumsum() - covered.length).all() and covered.length.sum() == covered.doc_tokens.iloc[0]
-    assert pieces.doc_id.nunique() == len({r[0] for r in rows}) - 1
+        assert sequence.length.sum() == sequence.sequence_tokens.iloc[0] <= 2048
+    assert pieces.length.sum() / (2048 * pieces.sequence_id.nunique()) > 0.96
+    # Every document from its pieces; rows that share an id, or have none, together.
+    code = encoder(tokenizer_definition())
+    expected, got = Counter(), Counter()
+    texts = {}
+    for doc, text, *_ in rows:
+        ids = code.encode([text])[0] + (1).to_bytes(4, "little")
+        texts.setdefault(-1 if doc is None else doc, []).append(ids)
+        expected[-1 if doc is None else doc] += len(ids) // 4
+    for piece in pieces.fillna({"doc_id": -1}).itertuples():
+        cuts = [ids[4 * piece.start : 4 * (piece.start + piece.length)] for ids in texts[int(piece.doc_id)] if len(ids) == 4 * piece.doc_tokens]
+        assert piece.ids_crc32 in map(zlib.crc32, cuts)
+        got[int(piece.doc_id)] += piece.length
+    assert got == expected
+    single = pieces[pieces.doc_id == 99].sort_values("start")  # the very long document
+    assert (single.start == single.length.cumsum() - single.length).all()
     assert pack_documents(empty).count() == 0
-    lengths = [random.Random(k).randint(1, 5000) for k in range(300)]
-    sequences = pack(lengths)
-    assert sum(lengths) / (2048 * len(sequences)) > 0.98
-    assert sorted(map(sorted, balance([8, 7, 6, 5, 4], 2))) == [[0, 2], [1, 3, 4]] or max(
-        sum([8, 7, 6, 5, 4][k] for k in w) for w in balance([8, 7, 6, 5, 4], 2)
-    ) <= 16
+
+
+def test_balanced_windows():
+    sizes = [random.Random(k).randint(1, 500) for k in range(900)]
+    windows, left = fill(sizes, 2048, close=False)
+    assert sorted([k for w in windows for k in w] + left) == list(range(900)) and sum(sizes[k] for k in left) < 3 * 2048
+    assert all(sum(sizes[k] for k in w) <= 2048 for w in windows) and sum(map(sum, [[sizes[k] for k in w] for w in windows])) / len(windows) / 2048 > 0.98
+    sums = sorted(sum([8, 7, 6, 5, 4][k] for k in w) for w in balance([8, 7, 6, 5, 4], 2))
+    assert sums == [14, 16]  # what differencing gives; the best split is 15 and 15
 
 
 def test_mixing(docs, rows, empty):
@@ -293,3 +312,30 @@ def test_tool_calls_without_a_conversation_id(spark):
         "y": (None, 1, 2, []),
         "z": (None, 0, 1, ["missing argument a", "no result", "unknown argument b"]),
     }
+
+
+@pytest.mark.parametrize("partitions", ["2", "30"])
+def test_tool_calls_that_use_an_id_again(spark, monkeypatch, partitions):
+    # Made-up calls of an invented tool; every turn numbers its calls anew.
+    def call(text):
+        return f'{{"id": "call_0", "name": "say", "arguments": {{"text": "{text}"}}}}'
+
+    messages = [(c, 3 * k, "tool_call", call(f"{c} {k}")) for c in (1, None) for k in range(40)]
+    messages += [(c, 3 * k + 1, "tool", f'{{"id": "call_0", "content": {k}}}') for c in (1, None) for k in range(40) if k != 7]
+    messages += [(1, 5, "tool_call", call("1 0")), (1, 100, "tool_call", '{"id": "r", "name": "say", "arguments": {"text": "$call_0"}}')]
+    messages += [(1, 101, "tool_call", '{"id": "s", "name": "say", "arguments": {"text": "$5 lunch"}}')]
+    table = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string").repartition(9)
+    tools = {"say": {"properties": {"text": {"type": "string"}}, "required": ["text"]}}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        found = link_tool_calls(table, tools).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(found) == 82
+    for row in found:
+        if row.call_id == "call_0":
+            k = row.turn // 3
+            assert row.record == f'{{"arguments":{{"text":"{row.conv_id} {k}"}},"id":"call_0","name":"say","result":{"null" if k == 7 else k}}}'
+            assert (row.depth, row.errors) == (0, ["no result"] if k == 7 else [])
+    assert {r.call_id: (r.depth, r.errors) for r in found if r.call_id != "call_0"} == {"r": (1, ["no result"]), "s": (0, ["no result"])}
