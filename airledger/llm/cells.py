@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airledger.llm.common import releasing
+
 #: Rows of a block; a cell holds two blocks at most.
 BLOCK_ROWS = 1000
 
@@ -68,7 +70,7 @@ def map_cells(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.Tab
         if waiting:
             yield from done(pa.Table.from_batches(waiting))
 
-    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, schema)
+    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(releasing(run), schema)
 
 
 def pairs(cells: np.ndarray, blocks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -3,7 +3,8 @@ tasks, connected components, and gapless numbering without a single task."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,23 @@ from airledger.session import stage
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which libraries would keep for the next task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # of the GNU C library
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, a function for ``mapInArrow``, with its memory given back when a task ends; Python workers outlive tasks."""
+
+    def wrapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
+    return wrapped
+
+
 def text_bytes(column: pa.ChunkedArray | pa.Array) -> Iterator[bytes]:
     """The UTF-8 bytes of a string column, row by row; null reads as empty."""
     for value in column.cast(pa.binary() if pa.types.is_string(column.type) else pa.large_binary()):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.cells import Forest, count_buckets, deal_cells, map_cells, pairs, spread_cells
-from airledger.llm.common import SPREAD, connected_components, mix, text_bytes, word_hashes, words
+from airledger.llm.common import SPREAD, connected_components, mix, releasing, text_bytes, word_hashes, words
 from airledger.session import stage
 
 #: Bands times registers per band. At a similarity of 0.85 a pair shares no band
@@ -164,7 +164,7 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     sketch_schema = "doc_id long, n_shingles long, sum long, xor long, registers binary, bands array<long>"
-    sketched = stage(texts.mapInArrow(_sketch_texts(shingle_words), sketch_schema), "sketches")
+    sketched = stage(texts.mapInArrow(releasing(_sketch_texts(shingle_words)), sketch_schema), "sketches")
     one_set = F.min(F.struct("sum", "xor", "n_shingles")).alias("of")
     sets = sketched.where("doc_id is not null").groupBy("doc_id").agg(one_set).select("doc_id", "of.*")
 
@@ -186,7 +186,7 @@ def near_duplicates(
     if groups.count() <= BROADCAST_ROWS:
         members = F.broadcast(members)
     set_schema = "class_id long, component_id long, bucket_rows long, shingles binary"
-    full = texts.join(members, "doc_id").mapInArrow(_full_sets(shingle_words), set_schema)
+    full = texts.join(members, "doc_id").mapInArrow(releasing(_full_sets(shingle_words)), set_schema)
     verified = map_cells(spread_cells(full, "component_id", "class_id"), _verified_links(percent), "a long, b long")
     components = connected_components(verified, "a", "b").withColumnRenamed("id", "class_id")
 

@@ -9,9 +9,10 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
 
+from airledger.llm.common import release_memory
+
 #: Marks that end many words, and the first letter that libraries may not agree to be one.
 MARKS, LATER_LETTERS = ".,;:!?", "\u0530"
 #: How a byte-level vocabulary writes a space.
@@ -46,7 +47,7 @@ class TokenEncoder:
     def forget(self) -> None:
         """Free the remembered words; to be called when a task ends, since workers live on."""
         self.known = {}
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
