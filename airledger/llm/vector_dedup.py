@@ -5,11 +5,13 @@ vector, and its hash is the axis it then lies closest to. Two such hashes make a
 bucket of a table. Each vector also probes the buckets of its second-best axes.
 Vectors that meet in a bucket are compared in double precision. A pair that meets
 in several buckets counts in the smallest one only, so links can be counted where
-they are found and pairs never leave their task.
+they are found and pairs never leave their task. Vectors that are equal once they
+have unit length form a class, which is compared as one.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.llm.cells import Forest, deal_cells, map_cells, pairs
-from airledger.llm.common import connected_components
+from airledger.llm.common import connected_components, releasing
 from airledger.session import stage
 
 #: Measured at a cosine of 0.9: two vectors share a bucket of a table with two
@@ -90,12 +92,14 @@ def _hash_vectors(hashes: int, tables: int):
                 unit = np.stack([vector for _, vector in rows])
                 # Vectors of different lengths are never compared: their keys are moved apart.
                 keys = bucket_keys(unit, hashes, tables) * 8191 + length % 8191
+                stored = [vector.tobytes() for vector in unit]
                 columns = [
                     pa.array([vec_id for vec_id, _ in rows], pa.int64()),
-                    pa.array([vector.tobytes() for vector in unit], pa.binary()),
+                    pa.array([hashlib.sha256(vector).digest() for vector in stored], pa.binary()),
+                    pa.array(stored, pa.binary()),
                     pa.array(list(keys), pa.list_(pa.int64())),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "unit", "keys"])
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "digest", "unit", "keys"])
 
     return run
 
@@ -106,7 +110,7 @@ def _compare(threshold: float):
         units = [np.frombuffer(x, np.float64) for x in table["unit"].to_pylist()]
         size = max(map(len, units))
         unit = np.stack([u if len(u) == size else np.pad(u, (0, size - len(u))) for u in units])
-        keys = np.stack(table["keys"].to_numpy())
+        keys, members = np.stack(table["keys"].to_numpy()), table["members"].to_numpy()
         linked, forest = np.zeros(len(ids), np.int64), Forest(len(ids))
         for first, second in pairs(cells, blocks):
             near = np.einsum("ij,ij->i", unit[first], unit[second]) >= threshold
@@ -116,8 +120,8 @@ def _compare(threshold: float):
             shared = (keys[first][:, :, None] == keys[second][:, None, :]).any(axis=2)
             smallest = np.where(shared, keys[first], np.iinfo(np.int64).max).min(axis=1)
             first, second = first[smallest == own[first]], second[smallest == own[first]]
-            np.add.at(linked, first, 1)
-            np.add.at(linked, second, 1)
+            np.add.at(linked, first, members[second])
+            np.add.at(linked, second, members[first])
             forest.link(*forest.apart(first, second))
         links = np.array(forest.links, np.int64).reshape(-1, 2)
         some = np.flatnonzero(linked)
@@ -147,12 +151,20 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: s
     single = stage(rows.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     size = single.agg(F.count("*"), F.max(F.size("vector"))).first()
     hashes, tables = table_shape(size[0], 1 << max(1, ((size[1] or 1) - 1).bit_length()))
-    hashed = stage(single.mapInArrow(_hash_vectors(hashes, tables), "id long, unit binary, keys array<long>"), "hashed")
-    met = deal_cells(hashed.select("id", F.explode("keys").alias("key")), "key", "id").join(hashed, "id")
+    hashed = stage(single.mapInArrow(releasing(_hash_vectors(hashes, tables)), "id long, digest binary, unit binary, keys array<long>"), "hashed")
+    classes = stage(hashed.groupBy("digest").agg(F.min("id").alias("class_id"), F.count("*").alias("members")), "classes")
+    chosen = hashed.join(classes.select(F.col("class_id").alias("id"), "members"), "id").drop("digest")
+    met = deal_cells(chosen.select("id", F.explode("keys").alias("key")), "key", "id").join(chosen, "id")
     found = stage(map_cells(met, _compare(threshold), "a long, b long, n_links long"), "found")
-    counts = found.where("b is null").groupBy(F.col("a").alias("id")).agg(F.sum("n_links").alias("n_links"))
-    components = connected_components(found.where("b is not null"), "a", "b")
-    named = single.select("id").join(counts, "id", "left").join(components, "id", "left")
+    counts = found.where("b is null").groupBy(F.col("a").alias("class_id")).agg(F.sum("n_links").alias("others"))
+    components = connected_components(found.where("b is not null"), "a", "b").withColumnRenamed("id", "class_id")
+    linked = classes.join(counts, "class_id", "left").join(components, "class_id", "left").select(
+        "digest",
+        (F.coalesce("others", F.lit(0)) + F.col("members") - 1).alias("n_links"),
+        F.coalesce("component_id", "class_id").alias("component_id"),
+    )
+    labels = hashed.select("id", "digest").join(linked, "digest").drop("digest")
+    named = single.select("id").join(labels, "id", "left")
     unnamed = rows.where("id is null").select("id", F.lit(None).cast("long").alias("n_links"), F.lit(None).cast("long").alias("component_id"))
     return named.union(unnamed).select(
         F.col("id").alias("vec_id"),
