@@ -34,6 +34,10 @@ END_ID = 2
 
 BLOCKS = "part int, block int, width int, n_documents long, n_tokens long, first_token long, null_ids long, ids binary, ends binary, documents binary"
 HEADER = struct.Struct("<qqB")  # values, smallest value, low bits
+#: Bytes of a sequence's high part for each count that select() starts from.
+STRETCH = 64
+#: Documents whose boundaries a reader selects at a time.
+READ_DOCUMENTS = 4096
 
 
 class EliasFano:
@@ -44,8 +48,9 @@ class EliasFano:
         low_bytes = -(-self.size * self.low_bits // 8)
         self.low = np.frombuffer(data, np.uint8, low_bytes, HEADER.size)
         self.high = np.frombuffer(data, np.uint8, -1, HEADER.size + low_bytes)
-        # Ones before each byte of the high part, from which select() starts.
-        self.before = np.cumsum(np.bitwise_count(self.high), dtype=np.int64)
+        # Ones up to the end of each stretch of the high part, which lead select() to its first one.
+        in_byte = np.bitwise_count(self.high)
+        self.ones = np.cumsum(np.add.reduceat(in_byte, np.arange(0, len(in_byte), STRETCH), dtype=np.uint32), dtype=np.uint32)
 
     @staticmethod
     def encode(values: np.ndarray) -> bytes:
@@ -60,25 +65,23 @@ class EliasFano:
         packed = [np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes() for bits in (low, high)]
         return HEADER.pack(len(gaps), base, low_bits) + b"".join(packed)
 
-    def select(self, k: int) -> int:
-        """The k-th value, from the position of the k-th one in the high part."""
-        byte = int(np.searchsorted(self.before, k, side="right"))
-        ones = np.flatnonzero(np.unpackbits(self.high[byte : byte + 1], bitorder="little"))
-        high = 8 * byte + int(ones[k - (self.before[byte - 1] if byte else 0)]) - k
-        first = k * self.low_bits
-        bits = np.unpackbits(self.low[first // 8 : -(-(first + self.low_bits) // 8)], bitorder="little")
-        low = sum(int(bit) << n for n, bit in enumerate(bits[first % 8 : first % 8 + self.low_bits]))
-        return self.base + (high << self.low_bits) + low
-
-    def all(self) -> np.ndarray:
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[: self.size]
-        high = (ones - np.arange(self.size)).astype(np.uint64) << np.uint64(self.low_bits)
-        low = np.zeros(self.size, np.uint64)
+    def select(self, k: int, count: int = 1) -> np.ndarray:
+        """``count`` values from the k-th one on; only their stretches of the sequence are decoded."""
+        count = min(count, self.size - k)
+        if count <= 0:
+            return np.zeros(0, np.int64)
+        first, last = np.searchsorted(self.ones, [k, k + count - 1], side="right").tolist()
+        ones = np.flatnonzero(np.unpackbits(self.high[first * STRETCH : (last + 1) * STRETCH], bitorder="little"))
+        skipped = k - (int(self.ones[first - 1]) if first else 0)
+        places = ones[skipped : skipped + count] + 8 * STRETCH * first
+        values = (places - np.arange(k, k + count)).astype(np.uint64) << np.uint64(self.low_bits)
         if self.low_bits:
-            bits = np.unpackbits(self.low, count=self.size * self.low_bits, bitorder="little").reshape(-1, self.low_bits)
+            begin, end = k * self.low_bits, (k + count) * self.low_bits
+            bits = np.unpackbits(self.low[begin // 8 : -(-end // 8)], bitorder="little")
+            bits = bits[begin % 8 : begin % 8 + end - begin].reshape(count, self.low_bits)
             for n in range(self.low_bits):
-                low |= bits[:, n].astype(np.uint64) << np.uint64(n)
-        return (high + low).view(np.int64) + self.base
+                values |= bits[:, n].astype(np.uint64) << np.uint64(n)
+        return values.view(np.int64) + self.base
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -149,22 +152,28 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = False) ->
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
-                ends = EliasFano(row["ends"]).all()
-                begins = np.concatenate([[0], ends[:-1]])
-                doc_ids = [None] * row["null_ids"] + EliasFano(row["documents"]).all().tolist()
-                texts = [ids[a:b] for a, b in zip(begins, ends, strict=True)]
-                columns = [
-                    pa.array(doc_ids, pa.int64()),
-                    pa.array(begins + row["part_start"] + row["first_token"]),
-                    pa.array(ends - begins),
-                    pa.array([zlib.crc32(text) for text in texts], pa.int64()),
-                ]
-                names = ["doc_id", "start", "n_tokens", "ids_crc32"]
-                if with_ids:
-                    columns.append(pa.array([text.astype(np.int64) for text in texts], pa.list_(pa.int64())))
-                    names.append("ids")
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                ids, nulls = np.frombuffer(row["ids"], f"<u{row['width']}"), row["null_ids"]
+                ends, known = EliasFano(row["ends"]), EliasFano(row["documents"])
+                begin = 0
+                for k in range(0, row["n_documents"], READ_DOCUMENTS):
+                    stops = ends.select(k, READ_DOCUMENTS)
+                    begins = np.concatenate([[begin], stops[:-1]])
+                    own = ids[begin : stops[-1]].astype("<u4")
+                    texts = [own[a:b] for a, b in zip(begins - begin, stops - begin, strict=True)]
+                    unnamed = min(max(nulls - k, 0), len(stops))
+                    named = known.select(k + unnamed - nulls, len(stops) - unnamed) if unnamed < len(stops) else []
+                    columns = [
+                        pa.array([None] * unnamed + list(named), pa.int64()),
+                        pa.array(begins + row["part_start"] + row["first_token"]),
+                        pa.array(stops - begins),
+                        pa.array([zlib.crc32(text) for text in texts], pa.int64()),
+                    ]
+                    names = ["doc_id", "start", "n_tokens", "ids_crc32"]
+                    if with_ids:
+                        columns.append(pa.array([text.astype(np.int64) for text in texts], pa.list_(pa.int64())))
+                        names.append("ids")
+                    begin = int(stops[-1])
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
     return stored.join(F.broadcast(parts), "part").mapInArrow(documents, schema)
