@@ -2,19 +2,23 @@
 
 Every preceding word has a restaurant of its own, and all of them share one
 parent. A word's occurrences after a context are customers who sit down at tables
-that serve it; each table is one customer of the parent. Seating is sampled by
-Gibbs sweeps, and the averaged numbers of tables give the predictive probability
+that serve it; each table is one customer of the parent, where customers sit down in
+the same way. Seating is sampled by Gibbs sweeps. The predictive probability
 
     P(w | u) = (c_uw - d t_uw + (strength + d t_u) P(w)) / (strength + c_u)
 
-where the parent's P(w) gives all words never seen in training one common share.
+is linear in the numbers of tables, so their averages over the sweeps give its
+average. The parent's P(w) has the same form over equal shares of all words, of which
+the words never seen in training have one together.
 
 The work moves in blocks of arrays. A task turns its documents into a *chunk* of
 word numbers. Chunks ask for their distinct word pairs; the tasks that hold the
 contexts add up the counts, seat the customers against the parent as their own
 contexts show it, and answer. The tables are then summed by word into the one
-parent, and each chunk scores its documents with the answers it got. Contexts that
-hold a large share of all words are split by the following word.
+parent, whose customers are seated too, and each chunk scores its documents with the
+answers it got. Contexts that hold a large share of all words are split by the
+following word. How many tasks share the work, and so every draw, follows from the
+number of tokens, not from Spark's settings.
 """
 
 from __future__ import annotations
@@ -162,7 +166,7 @@ def _ask_pairs(hot: dict[int, int], ranges: int):
     return run
 
 
-def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Tables that each dish's customers open, when ``pull`` is the weight of a new table.
 
     The first customer opens a table. The rest sit down one by one at first and
@@ -173,14 +177,20 @@ def seat(customers: np.ndarray, pull: np.ndarray, random: np.random.Generator) -
     active = np.flatnonzero(customers > 1)
     while len(active):
         batch = np.minimum(np.maximum(seated[active] // 16, 1), customers[active] - seated[active])
-        chance = pull[active] / (pull[active] + seated[active] - DISCOUNT * tables[active])
+        chance = pull[active] / (pull[active] + seated[active] - discount * tables[active])
         tables[active] += random.binomial(batch, np.clip(chance, 0, 1))
         seated[active] += batch
         active = active[seated[active] < customers[active]]
     return tables
 
 
-def _hold_contexts(word_ranges: int):
+def parent_tables(customers: np.ndarray, tables: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Seat the parent's customers anew, whose words all have one customer at least."""
+    pull = (PARENT_STRENGTH + PARENT_DISCOUNT * tables.sum()) / (len(tables) + 1)
+    return seat(customers, np.full(len(tables), pull), PARENT_DISCOUNT, random)
+
+
+def _hold_contexts(word_ranges: int, hot: dict[int, int]):
     """Count, seat and answer for all pairs of a range of contexts."""
 
     def run(table: pa.Table) -> pa.Table:
@@ -195,15 +205,27 @@ def _hold_contexts(word_ranges: int):
         context = np.searchsorted(contexts, asked[first])
         names, dish = np.unique(word[first], return_inverse=True)
 
+        # A split context has about as many tables in each of its parts.
+        split = _parts(hot)
+        parts = np.ones(len(contexts))
+        own_splits = np.flatnonzero(np.isin(contexts, np.array(list(split), np.uint64)))
+        parts[own_splits] = [split[key] for key in contexts[own_splits].tolist()]
+
         seen = count > 0
         random = np.random.default_rng(int(rows[0]["dest"]))
         tables = seen.astype(float)
         mean = np.zeros(len(first))
         many = np.flatnonzero(count > 1)
+        served = np.bincount(dish, seen, len(names)) > 0
+        above = np.ones(served.sum())
         for sweep in range(SWEEPS if len(many) else 0):
-            at_context, at_dish = np.bincount(context, tables, len(contexts)), np.bincount(dish, tables, len(names))
-            pull = (STRENGTH + DISCOUNT * at_context[context[many]]) * at_dish[dish[many]] / at_dish.sum()
-            tables[many] = seat(count[many], pull, random)
+            at_context, at_dish = np.bincount(context, tables, len(contexts)) * parts, np.bincount(dish, tables, len(names))
+            above = parent_tables(at_dish[served].astype(np.int64), above, random)
+            even = (PARENT_STRENGTH + PARENT_DISCOUNT * above.sum()) / (len(above) + 1)
+            share = np.zeros(len(names))
+            share[served] = (at_dish[served] - PARENT_DISCOUNT * above + even) / (PARENT_STRENGTH + at_dish.sum())
+            pull = (STRENGTH + DISCOUNT * at_context[context[many]]) * share[dish[many]]
+            tables[many] = seat(count[many], pull, DISCOUNT, random)
             if sweep >= BURN_IN:
                 mean += tables / (SWEEPS - BURN_IN)
         if not len(many):
@@ -242,10 +264,10 @@ def _ask_words(ranges: int):
 
 
 def _hold_words(table: pa.Table) -> pa.Table:
-    """Total counts and parent customers of a range of words, for every chunk that asked.
+    """Total counts and discounted parent customers of a range of words, for every chunk that asked.
 
-    The row sent to -1 holds the range's training tokens, distinct training words
-    and parent customers.
+    The row sent to -1 holds the range's training tokens, distinct training words,
+    parent customers and parent tables.
     """
     rows = [_unpacked(row) for row in table.to_pylist()]
     asking = [r for r in rows if r["kind"] == WORDS]
@@ -256,12 +278,20 @@ def _hold_words(table: pa.Table) -> pa.Table:
     for row in rows:
         if row["kind"] == TABLES:
             np.add.at(customers, np.searchsorted(short, _from_six_bytes(row["a"])), np.frombuffer(row["b"], np.float32))
+    seated = np.flatnonzero(customers > 0)
+    random = np.random.default_rng(int(rows[0]["dest"]))
+    tables, mean = np.ones(len(seated)), np.zeros(len(names))
+    for sweep in range(SWEEPS):
+        tables = parent_tables(np.rint(customers[seated]).astype(np.int64), tables, random)
+        if sweep >= BURN_IN:
+            mean[seated] += tables / (SWEEPS - BURN_IN)
+    discounted = (customers - PARENT_DISCOUNT * mean).astype(np.float32)
     out, at = [], 0
     for row in asking:
         mine = word_of[at : at + len(row["a"]) // 8]
         at += len(mine)
-        out.append((row["sender"], row["dest"], WORDS, counts[mine], customers[mine].astype(np.float32)))
-    totals = np.array([counts.sum(), (counts > 0).sum(), customers.sum()], np.float64)
+        out.append((row["sender"], row["dest"], WORDS, counts[mine], discounted[mine]))
+    totals = np.array([counts.sum(), (counts > 0).sum(), customers.sum(), mean.sum()], np.float64)
     out.append((-1, rows[0]["dest"], WORDS, totals))
     return pa.Table.from_batches([_message(out)])
 
@@ -269,7 +299,7 @@ def _hold_words(table: pa.Table) -> pa.Table:
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
-def _score_chunk(hot: dict[int, int], tokens: float, distinct: float, customers: float):
+def _score_chunk(hot: dict[int, int], tokens: float, distinct: float, customers: float, tables: float):
     def run(table: pa.Table) -> pa.Table:
         rows = sorted(map(_unpacked, table.to_pylist()), key=lambda row: (row["kind"], row["sender"]))
         chunk = Chunk(*(rows[0][k] for k in "abc"))
@@ -281,8 +311,8 @@ def _score_chunk(hot: dict[int, int], tokens: float, distinct: float, customers:
         count, parent = np.empty(len(order), np.int64), np.empty(len(order))
         count[order], parent[order] = column(WORDS, "a", np.int64), column(WORDS, "b", np.float32)
 
-        unseen = PARENT_STRENGTH + PARENT_DISCOUNT * distinct
-        shared = np.where(count > 0, np.maximum(parent, 1) - PARENT_DISCOUNT, unseen) / (PARENT_STRENGTH + customers)
+        even = (PARENT_STRENGTH + PARENT_DISCOUNT * tables) / (distinct + 1)
+        shared = (parent + even) / (PARENT_STRENGTH + customers)
         word = chunk.tokens
         before = np.empty_like(word)
         before[1:] = word[:-1]
@@ -307,6 +337,15 @@ def _score_chunk(hot: dict[int, int], tokens: float, distinct: float, customers:
     return run
 
 
+def _parts(hot: dict[int, int]) -> dict[int, int]:
+    """The keys of all parts of the split contexts, and how many parts their context has."""
+    keys = {}
+    for word, parts in hot.items():
+        salts = np.arange(parts, dtype=np.uint64)
+        keys |= dict.fromkeys(mix(np.uint64(word) + salts * SPREAD).tolist(), parts)
+    return keys
+
+
 def _hot_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with at least half the hot share of a chunk: a hot word has that in some chunks."""
     for batch in batches:
@@ -327,20 +366,18 @@ def score_documents(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     each; other columns are ignored; an empty table gives an empty result. If
     nothing is left to learn from, every word is unseen.
     """
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.col(text_col).cast("string").alias("text"))
     chunks = stage(rows.mapInArrow(_make_chunks, MESSAGE), "chunks")
     total = chunks.agg(F.sum("sender")).first()[0] or 0
-    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(least, -(-total // TASK_PAIRS))
+    ranges = max(1, -(-total // TASK_PAIRS))
     frequent = chunks.mapInArrow(_hot_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= HOT_SHARE * total)
     hot = {r.word % (1 << 64): 1 + int(2 * ranges * r.n / total) for r in frequent.collect()}  # at most 1 / HOT_SHARE words
 
     asked = chunks.mapInArrow(_ask_pairs(hot, ranges), MESSAGE)
-    answers = stage(asked.groupBy("dest").applyInArrow(_hold_contexts(ranges), MESSAGE), "contexts")
+    answers = stage(asked.groupBy("dest").applyInArrow(_hold_contexts(ranges, hot), MESSAGE), "contexts")
     asked = chunks.mapInArrow(_ask_words(ranges), MESSAGE).union(answers.where(F.col("kind") == TABLES))
     known = stage(asked.groupBy("dest").applyInArrow(_hold_words, MESSAGE), "words")
-    totals = sum((np.frombuffer(zstandard.decompress(bytes(r.a)), np.float64) for r in known.where("dest = -1").select("a").collect()), np.zeros(3))
+    totals = sum((np.frombuffer(zstandard.decompress(bytes(r.a)), np.float64) for r in known.where("dest = -1").select("a").collect()), np.zeros(4))
 
     of_chunk = chunks.union(answers.where(F.col("kind") == PAIRS)).union(known.where("dest >= 0"))
     return of_chunk.groupBy("dest").applyInArrow(_score_chunk(hot, *totals.tolist()), SCORES)

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airledger.llm import cells, exact_dedup, near_dedup, packing, sharding
+from airledger.llm import cells, exact_dedup, language_model, near_dedup, packing, sharding
 from airledger.llm.common import connected_components
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.language_model import score_documents
@@ -154,6 +154,31 @@ def test_near_duplicate_vectors(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_many_equal_vectors_count_as_one_class(spark):
+    rng = np.random.default_rng(1)
+    first, other = rng.normal(size=16), rng.normal(size=16)
+    near = first + 0.05 * rng.normal(size=16)
+    rows = [(k, first.tolist()) for k in range(20_000)] + [(20_000 + k, near.tolist()) for k in range(3)] + [(30_000, other.tolist())]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table).groupBy("component_id", "n_links").agg(F.count("*"), F.sum(F.col("kept").cast("int"))).collect()
+    assert sorted(map(tuple, found)) == [(0, 20_002, 20_003, 1), (30_000, 0, 1, 1)]
+
+
+def test_recall_of_vector_pairs_close_to_the_threshold(spark):
+    rng = np.random.default_rng(2)
+    base = rng.normal(size=(3000, 64))
+    base /= np.linalg.norm(base, axis=1)[:, None]
+    turn = rng.normal(size=base.shape)
+    turn -= (turn * base).sum(axis=1)[:, None] * base
+    turn /= np.linalg.norm(turn, axis=1)[:, None]
+    cosine = rng.uniform(0.9, 0.93, size=(3000, 1))
+    vectors = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * turn])
+    expected = (vectors @ vectors.T >= 0.9).sum() - len(vectors)
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = near_duplicate_vectors(table).agg(F.sum("n_links")).first()[0]
+    assert 0.99 * expected <= found <= expected
+
+
 def test_token_ids_do_not_depend_on_remembered_words():
     code = encoder(tokenizer_definition())
     texts = ["a  b", " a b ", "a \n b", " ", "\n", "don't can 't  's", "1 2  3 ", "é　 z  k", "x᠎ ᠎y", "", None, *[r[1] for r in made_up_texts()]]
@@ -179,8 +204,9 @@ def test_token_files_round_trip(spark, docs, rows, empty, scratch_dir):
 @pytest.mark.parametrize("values", [[5], [1, 1, 1, 900], [-(2**62), 0, 2**62], list(range(0, 9000, 7)), []])
 def test_elias_fano(values):
     packed = EliasFano(EliasFano.encode(np.array(values, np.int64)))
-    assert packed.all().tolist() == values
-    assert [packed.select(k) for k in range(len(values))] == values
+    assert packed.select(0, len(values)).tolist() == values
+    assert [packed.select(k).item() for k in range(len(values))] == values
+    assert packed.select(len(values)).size == 0 and packed.select(1, 2**40).tolist() == values[1:]
 
 
 @pytest.mark.parametrize("partitions", [1, 40])
@@ -275,6 +301,85 @@ def test_language_model(docs, rows, empty):
     assert score_documents(empty, held_out).count() == 0
 
 
+class Restaurant:
+    """A plain Pitman-Yor restaurant whose customers sit down and leave one by one."""
+
+    def __init__(self, discount, strength, parent, rng):
+        self.discount, self.strength, self.parent, self.rng = discount, strength, parent, rng
+        self.tables: dict[bytes, list[int]] = {}
+        self.customers = self.n_tables = 0
+
+    def chance(self, word):
+        above = self.parent.chance(word) if isinstance(self.parent, Restaurant) else self.parent
+        own = self.tables.get(word, [])
+        return (sum(own) - self.discount * len(own) + (self.strength + self.discount * self.n_tables) * above) / (self.strength + self.customers)
+
+    def enter(self, word):
+        above = self.parent.chance(word) if isinstance(self.parent, Restaurant) else self.parent
+        own = self.tables.setdefault(word, [])
+        weights = [n - self.discount for n in own] + [(self.strength + self.discount * self.n_tables) * above]
+        at = self.rng.choices(range(len(weights)), weights)[0]
+        self.customers += 1
+        if at < len(own):
+            own[at] += 1
+            return
+        own.append(1)
+        self.n_tables += 1
+        if isinstance(self.parent, Restaurant):
+            self.parent.enter(word)
+
+    def leave(self, word):
+        own = self.tables[word]
+        at = self.rng.choices(range(len(own)), own)[0]
+        self.customers -= 1
+        own[at] -= 1
+        if not own[at]:
+            del own[at]
+            self.n_tables -= 1
+            if isinstance(self.parent, Restaurant):
+                self.parent.leave(word)
+
+
+def test_language_model_against_a_plain_sampler(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{k}" for k in range(60)]
+    texts = [" ".join(rng.choices(vocabulary, [1 / (k + 1) for k in range(60)], k=40)) for _ in range(60)]
+    texts += [texts[0], "w1 unseen w2", ""]
+    held_out = [k % 4 == 1 for k in range(len(texts))]
+    sentences = [[*text.encode().split(), b"\n"] for text in texts]
+    pairs = [list(zip([b"\n", *s], s, strict=False)) for s in sentences]
+    learnt = [pair for k, own in enumerate(pairs) if not held_out[k] for pair in own]
+    top = Restaurant(language_model.PARENT_DISCOUNT, language_model.PARENT_STRENGTH, 1 / (len({w for _, w in learnt}) + 1), rng)
+    contexts = {u: Restaurant(language_model.DISCOUNT, language_model.STRENGTH, top, rng) for own in pairs for u, _ in own}
+    for u, w in learnt:
+        contexts[u].enter(w)
+    sums, sweeps = Counter(), 30
+    for sweep in range(sweeps + 10):
+        for u, w in learnt:
+            contexts[u].leave(w)
+            contexts[u].enter(w)
+        if sweep >= 10:
+            for pair in {pair for own in pairs for pair in own}:
+                sums[pair] += contexts[pair[0]].chance(pair[1]) / sweeps
+    expected = [sum(math.log10(sums[pair]) for pair in own) for own in pairs]
+
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_documents(table, F.col("doc_id") % 4 == 1).collect()}
+    assert [found[k] for k in range(len(texts))] == pytest.approx(expected, rel=0.03, abs=0.1)
+
+
+def test_language_model_does_not_depend_on_shuffle_partitions(spark, docs, monkeypatch):
+    monkeypatch.setattr(language_model, "TASK_PAIRS", 3000)  # several tasks share the work
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("4", "64"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scores.append(sorted((r.doc_id or -1, r.score) for r in score_documents(docs, F.col("doc_id") % 5 == 2).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1]
+
+
 def test_tool_calls(spark):
     # Made-up calls of an invented tool.
     call = '{{"name": "add", "id": "{}", "arguments": {{"b": {}, "a": 1}}}}'
