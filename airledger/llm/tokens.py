@@ -18,8 +18,8 @@ MARKS, LATER_LETTERS = ".,;:!?", "\u0530"
 #: How a byte-level vocabulary writes a space.
 SPACE = "\u0120"
 
-#: Words whose ids a task remembers before it keeps only those in use; about 200 MB.
-REMEMBERED_WORDS = 800_000
+#: Words whose ids a task remembers before it keeps only those in use; about 40 MB.
+REMEMBERED_WORDS = 150_000
 #: New words encoded as one text.
 JOINED_WORDS = 64
 
@@ -102,5 +102,10 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TokenEncoder:
-    """One encoder per worker process, kept between its tasks."""
+    """One encoder per worker process, kept between its tasks.
+
+    It uses one thread, since Spark already runs a task on each core; more threads
+    would cost time and memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TokenEncoder(definition)
