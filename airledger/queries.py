@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators import clean as cleaning
-from airledger.operators import clusters, enrich, quality, redelivery, reports, star, stats, territories, trends, versions
+from airledger.operators import clusters, enrich, quality, redelivery, reports, similar_files, star, stats, territories, trends, versions
 from airledger.operators import selection as sel_ops
 from airledger.operators.joins import join_small
 from airledger.operators.selection import SECTION_ONE, Selection
@@ -570,6 +570,15 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return redelivery.redelivered_files(stage(contents, "file-contents"), tables.delivery_files(spark, tables_dir))
 
 
+def unmarked_corrections(spark: SparkSession, tables_dir: str, share: float = 0.5) -> DataFrame:
+    """Pairs of files that share at least ``share`` of the smaller one's facts, though
+    neither is marked as a correction of the other; both count in every total."""
+    files = tables.delivery_files(spark, tables_dir)
+    texts = load_delivery_files(spark, tables_dir).withColumnRenamed("file_name", "source_file")
+    facts = clean_input(spark, tables_dir).unionByName(texts)
+    return similar_files.unmarked_corrections(facts, files, versions.current_versions(files), share)
+
+
 def single_delivery_input(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Clean rows without those of replaced files and of files delivered again."""
     current = versions.current_versions(tables.delivery_files(spark, tables_dir))
