@@ -3,6 +3,9 @@
 Buckets of hashing schemes may hold any share of the table. Each one is cut into
 blocks of bounded size, and every pair of blocks becomes a *cell* that one task
 compares, so no task holds a whole large bucket and no pair is left out.
+
+Where only the groups of alike rows matter and not each link, ``link_buckets`` needs
+far fewer cells: rows that a few anchors have joined need no comparison any more.
 """
 
 from __future__ import annotations
@@ -14,10 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.common import releasing
+from airledger.llm.common import connected_components, releasing
+from airledger.session import stage
 
 #: Rows of a block; a cell holds two blocks at most.
 BLOCK_ROWS = 1000
+#: Rows of a large bucket, about this many, that meet every block of it first.
+ANCHORS = 32
 
 
 def deal_cells(rows: DataFrame, key: str, row_id: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -46,6 +52,64 @@ def spread_cells(counted: DataFrame, key: str, row_id: str, block_rows: int = BL
     return dealt.withColumns({"cell": cell, "block": block}).drop("bucket_rows", "_own", "_other")
 
 
+def link_buckets(
+    rows: DataFrame, key: str, row_id: str, attach: Callable[[DataFrame], DataFrame], compare: Callable[[pa.Table, np.ndarray], pa.Table]
+) -> DataFrame:
+    """Links ``(a, b)`` that join the same rows as all links that ``compare`` finds within buckets.
+
+    ``attach`` adds what ``compare`` reads to a list of rows and keeps its columns. In a
+    first pass each block of a large bucket meets itself and the bucket's anchors. A group
+    of copies is one piece after that, however large, and has taken work in proportion to
+    its size. Where pieces are left, the rows outside the bucket's largest piece meet
+    all of its rows, so no link between pieces is missed.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("bucket_rows")).where("bucket_rows > 1")
+    sizes = stage(sizes, "bucket-sizes")
+    members = rows.select(key, row_id).join(sizes, key)
+    listed = members.withColumns({"minor": F.lit(False), "minor_rows": F.lit(0).cast("long")})
+    links = map_cells(_meet_anchors(attach(listed), key, row_id), compare, LINKS)
+    large = sizes.where(F.col("bucket_rows") > BLOCK_ROWS)
+    if large.isEmpty():
+        return links
+
+    links = stage(links, "first-links")
+    pieces = connected_components(links, "a", "b").select(F.col("id").alias(row_id), F.col("component_id").alias("_piece"))
+    placed = rows.select(key, row_id).join(large, key).join(pieces, row_id, "left").withColumn("_piece", F.coalesce("_piece", row_id))
+    counted = placed.groupBy(key, "_piece").agg(F.count("*").alias("_rows"))
+    largest = counted.groupBy(key).agg(
+        F.max_by("_piece", F.struct("_rows", "_piece")).alias("_largest"), (F.sum("_rows") - F.max("_rows")).alias("minor_rows")
+    )
+    split = placed.join(largest.where("minor_rows > 0"), key).withColumn("minor", F.col("_piece") != F.col("_largest"))
+    split = stage(split.select(*listed.columns), "split-buckets")
+    if split.isEmpty():
+        return links
+    return links.union(map_cells(_meet_minor_rows(attach(split), key, row_id), compare, LINKS))
+
+
+LINKS = "a long, b long"
+
+
+def _meet_anchors(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Each row in its own block's cell, and anchors in the cells of all blocks."""
+    blocks = F.ceil(F.col("bucket_rows") / BLOCK_ROWS)
+    is_anchor = F.pmod(F.xxhash64(row_id, F.lit("anchor")), F.col("bucket_rows")) < ANCHORS
+    own = F.array(F.pmod(F.xxhash64(row_id), blocks))
+    met = F.when(is_anchor, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(own)
+    dealt = rows.withColumn("_block", F.explode(met))
+    return dealt.withColumns({"cell": F.xxhash64(key, "_block"), "block": F.lit(-1).cast("long")}).drop("_block")
+
+
+def _meet_minor_rows(rows: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A cell for each block of minor rows and each block of all rows of a bucket."""
+    blocks, minor_blocks = (F.ceil(F.col(c) / BLOCK_ROWS) for c in ("bucket_rows", "minor_rows"))
+    own, own_minor = (F.pmod(F.xxhash64(row_id), n) for n in (blocks, minor_blocks))
+    start = F.lit(0).cast("long")
+    as_any = F.transform(F.sequence(start, minor_blocks - 1), lambda k: F.struct(k.alias("m"), own.alias("n"), start.alias("side")))
+    as_minor = F.transform(F.sequence(start, blocks - 1), lambda k: F.struct(own_minor.alias("m"), k.alias("n"), (start + 1).alias("side")))
+    dealt = rows.withColumn("_at", F.explode(F.when(F.col("minor"), F.concat(as_any, as_minor)).otherwise(as_any)))
+    return dealt.withColumns({"cell": F.xxhash64(key, "_at.m", "_at.n"), "block": F.col("_at.side")}).drop("_at")
+
+
 def map_cells(dealt: DataFrame, compare: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
     """Apply ``compare(rows, cell_numbers)`` to whole cells, many small ones at a time."""
 

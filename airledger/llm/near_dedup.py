@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.cells import Forest, count_buckets, deal_cells, map_cells, pairs, spread_cells
+from airledger.llm.cells import Forest, link_buckets, pairs
 from airledger.llm.common import SPREAD, connected_components, mix, releasing, text_bytes, word_hashes, words
 from airledger.session import stage
 
@@ -33,6 +33,9 @@ MANTISSA_BITS = 10
 SURE = 5.0
 #: Candidate classes up to which their list is sent to every task (one row each).
 BROADCAST_ROWS = 1_000_000
+#: What the list of candidates says about a row's group, kept next to its shingle set.
+CARRIED = ["component_id", "bucket_rows", "minor", "minor_rows"]
+SET_SCHEMA = "class_id long, component_id long, bucket_rows long, minor boolean, minor_rows long, shingles binary"
 
 #: For each register, the others in a random order, from which an empty one borrows.
 LENDERS = np.argsort(np.random.default_rng(1).random((REGISTERS, REGISTERS)), axis=1)
@@ -176,18 +179,17 @@ def near_duplicates(
     chosen = stage(chosen.dropDuplicates(["class_id"]), "chosen")
 
     keys = chosen.select("class_id", F.explode("bands").alias("band"))
-    dealt = deal_cells(keys, "band", "class_id").join(chosen.select("class_id", "registers"), "class_id")
-    links = map_cells(dealt, _candidate_links(percent / 100), "a long, b long")
-    groups = stage(connected_components(links, "a", "b"), "groups")
-
-    # Rows are repeated for the cells of large groups only once they have their sets, never in the list.
-    members = count_buckets(groups, "component_id").join(known, F.col("id") == F.col("doc_id"))
-    members = members.select("doc_id", "component_id", "bucket_rows", "sum")
-    if groups.count() <= BROADCAST_ROWS:
-        members = F.broadcast(members)
-    set_schema = "class_id long, component_id long, bucket_rows long, shingles binary"
-    full = texts.join(members, "doc_id").mapInArrow(releasing(_full_sets(shingle_words)), set_schema)
-    verified = map_cells(spread_cells(full, "component_id", "class_id"), _verified_links(percent), "a long, b long")
+    registers = chosen.select("class_id", "registers")
+    links = link_buckets(keys, "band", "class_id", lambda listed: listed.join(registers, "class_id"), _candidate_links(percent / 100))
+    groups = stage(connected_components(links, "a", "b").withColumnRenamed("id", "class_id"), "groups")
+    few = groups.count() <= BROADCAST_ROWS
+
+    def with_sets(listed: DataFrame) -> DataFrame:
+        # Rows are repeated for the cells of large groups only once they have their sets, never in the list.
+        listed = listed.join(known.select(F.col("doc_id").alias("class_id"), "sum"), "class_id").withColumnRenamed("class_id", "doc_id")
+        return texts.join(F.broadcast(listed) if few else listed, "doc_id").mapInArrow(releasing(_full_sets(shingle_words)), SET_SCHEMA)
+
+    verified = link_buckets(groups, "component_id", "class_id", with_sets, _verified_links(percent))
     components = connected_components(verified, "a", "b").withColumnRenamed("id", "class_id")
 
     labels = classes.join(components, "class_id", "left").select(*same_set, F.coalesce("component_id", "class_id").alias("component_id"))
@@ -207,7 +209,7 @@ def _full_sets(size: int):
                 if len(items) and int(np.add.reduce(mix(items)).view(np.int64)) == batch.column("sum")[k].as_py():
                     rows.append((k, items.tobytes()))
             kept = batch.take(pa.array([k for k, _ in rows], pa.int64()))
-            columns = [*(kept.column(name) for name in ("doc_id", "component_id", "bucket_rows")), pa.array([x for _, x in rows], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["class_id", "component_id", "bucket_rows", "shingles"])
+            columns = [*(kept.column(name) for name in ("doc_id", *CARRIED)), pa.array([x for _, x in rows], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["class_id", *CARRIED, "shingles"])
 
     return run

@@ -131,6 +131,40 @@ def test_large_buckets_are_compared_in_blocks(spark):
     assert sorted(met) == [(a, b) for a, b in itertools.combinations(range(70), 2) if of[a] == of[b]]
 
 
+def test_large_buckets_join_the_same_rows_as_all_pairs(spark, monkeypatch):
+    """Rows on a line, linked to neighbours within a distance of 2; buckets hold one chain, several, or loose rows."""
+    monkeypatch.setattr(cells, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(cells, "ANCHORS", 3)
+    draw = random.Random(2)
+    rows = [(k, bucket) for bucket, share in enumerate((1.0, 0.6, 0.3, 0.05)) for k in range(1000 * bucket, 1000 * bucket + 90) if draw.random() < share]
+
+    def compare(table, numbers):
+        import pyarrow as pa
+
+        ids = table["id"].to_numpy()
+        met = [(ids[i], ids[j]) for a, b in cells.pairs(numbers, table["block"].to_numpy()) for i, j in zip(a, b, strict=True)]
+        near = [(a, b) for a, b in met if abs(a - b) <= 2]
+        return pa.table({"a": pa.array([a for a, _ in near], pa.int64()), "b": pa.array([b for _, b in near], pa.int64())})
+
+    table = spark.createDataFrame(rows, "id long, bucket long")
+    links = cells.link_buckets(table, "bucket", "id", lambda listed: listed, compare)
+    found = {r.id: r.component_id for r in connected_components(links, "a", "b").collect()}
+    expected, last = {}, None
+    for k, _ in rows:
+        expected[k] = expected[last] if last is not None and k - last <= 2 else k
+        last = k
+    assert {k: found.get(k, k) for k, _ in rows} == expected
+
+
+def test_many_near_copies_become_one_group(spark):
+    common = " ".join(f"w{k}" for k in range(60))
+    text = F.when(F.col("id") < 20_000, F.concat(F.lit(f"{common} end"), "id")).otherwise(F.concat_ws(" ", *[F.concat(F.lit(f"x{k}-"), "id") for k in range(9)]))
+    docs = spark.range(20_010).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = near_duplicates(docs).groupBy("component_id").count().collect()
+    assert {r["count"] for r in found if r.component_id == 0} == {20_000}
+    assert len(found) == 11
+
+
 def test_connected_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
