@@ -15,6 +15,10 @@ where it stopped without losing or repeating rows:
 
 ``trigger_once=True`` processes everything available and stops (the
 ``availableNow`` trigger); otherwise the query keeps running.
+
+A micro-batch takes all files that wait. Each one has a fixed cost (planning,
+commits, the state store, a new result table), so a backlog of many files must
+not turn into as many micro-batches.
 """
 
 from __future__ import annotations
@@ -53,14 +57,17 @@ def _start(writer, trigger_once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet dataset read as a stream, with the schema of its current files.
 
     A stream watches a folder. A dataset stored as a single file is watched
-    through its folder, keeping only files of that name.
+    through its folder, keeping only files of that name. ``files_per_trigger``
+    limits the files of one micro-batch; without it, all waiting files go together.
     """
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in path and os.path.isfile(local):
         folder, name = os.path.split(local)

@@ -1,5 +1,6 @@
 """Streaming jobs resume from their checkpoint without loss or repetition."""
 
+import os
 
 from airledger import queries
 from airledger.plans.delivery_load import load_files
@@ -65,3 +66,17 @@ def test_file_lines_arriving_split_and_out_of_order(spark, sf0001, scratch_dir):
     expected = load_files(lines)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+def _micro_batches(checkpoint):
+    return len([name for name in os.listdir(f"{checkpoint}/commits") if name.isdigit()])
+
+
+def test_running_totals_take_waiting_files_in_one_micro_batch(spark, sf0001, scratch_dir):
+    rows = spark.read.parquet(f"{sf0001}/emission_rows.parquet")
+    rows.repartition(6).write.parquet(f"{scratch_dir}/emission_rows.parquet")
+    for name in ("indicator_codes", "substance_types", "location_codes"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch_dir}/{name}.parquet")
+    totals = queries.streaming_region_year_totals(spark, scratch_dir, f"{scratch_dir}/run")
+    assert totals.agg({"rows": "sum"}).first()[0] == queries.section_year_region_totals(spark, sf0001).agg({"rows": "sum"}).first()[0]
+    assert _micro_batches(f"{scratch_dir}/run/checkpoint") == 1
