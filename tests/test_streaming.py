@@ -80,3 +80,11 @@ def test_running_totals_take_waiting_files_in_one_micro_batch(spark, sf0001, scr
     totals = queries.streaming_region_year_totals(spark, scratch_dir, f"{scratch_dir}/run")
     assert totals.agg({"rows": "sum"}).first()[0] == queries.section_year_region_totals(spark, sf0001).agg({"rows": "sum"}).first()[0]
     assert _micro_batches(f"{scratch_dir}/run/checkpoint") == 1
+
+
+def test_fact_stream_takes_waiting_files_in_one_micro_batch(spark, sf0001, scratch_dir):
+    rows = spark.read.parquet(f"{sf0001}/emission_rows.parquet")
+    rows.repartition(6).write.parquet(f"{scratch_dir}/emission_rows.parquet")
+    facts = queries.streaming_fact_ingest(spark, scratch_dir, f"{scratch_dir}/run")
+    assert facts.count() == queries.clean_emissions(spark, sf0001).count()
+    assert _micro_batches(f"{scratch_dir}/run/checkpoint") == 1
