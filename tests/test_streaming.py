@@ -88,3 +88,12 @@ def test_fact_stream_takes_waiting_files_in_one_micro_batch(spark, sf0001, scrat
     facts = queries.streaming_fact_ingest(spark, scratch_dir, f"{scratch_dir}/run")
     assert facts.count() == queries.clean_emissions(spark, sf0001).count()
     assert _micro_batches(f"{scratch_dir}/run/checkpoint") == 1
+
+
+def test_delivery_stream_judges_each_waiting_file_once(spark, sf0001, scratch_dir):
+    lines = spark.read.parquet(f"{sf0001}/delivery_lines.parquet")
+    lines.repartition(6).write.parquet(f"{scratch_dir}/delivery_lines.parquet")
+    loaded = queries.streaming_delivery_load(spark, scratch_dir, f"{scratch_dir}/run")
+    assert loaded.count() == load_files(lines).count()
+    verdicts = spark.read.parquet(f"{scratch_dir}/run/state/status")
+    assert verdicts.count() == lines.select("file_name").distinct().count()
