@@ -74,6 +74,7 @@ def link_buckets(
 
     links = stage(links, "first-links")
     pieces = connected_components(links, "a", "b").select(F.col("id").alias(row_id), F.col("component_id").alias("_piece"))
+    links = pieces.select(F.col(row_id).alias("a"), F.col("_piece").alias("b")).where("a != b")  # joins the same rows
     placed = rows.select(key, row_id).join(large, key).join(pieces, row_id, "left").withColumn("_piece", F.coalesce("_piece", row_id))
     counted = placed.groupBy(key, "_piece").agg(F.count("*").alias("_rows"))
     largest = counted.groupBy(key).agg(

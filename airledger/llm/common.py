@@ -71,25 +71,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     high, low = F.greatest(left, right), F.least(left, right)
     edges = stage(links.where(F.col(left) != F.col(right)).select(high.alias("u"), low.alias("v")).distinct(), "links")
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.union(edges.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stage(small.union(least).distinct(), "links")
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(
         edges.select("v", "v").distinct()
     )
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every id points at one smaller id, which points at none itself."""
+    ends = edges.select(F.col("u").alias("id"), F.lit(True).alias("points")).union(edges.select("v", F.lit(False)))
+    counted = ends.groupBy("id").agg(F.count_if("points").alias("out"), F.count_if(~F.col("points")).alias("in"))
+    return counted.where("out > 1 or (out = 1 and in > 0)").count() == 0
 
 
 def number_rows(df: DataFrame, group: str, order: list[Column | str], name: str) -> DataFrame:

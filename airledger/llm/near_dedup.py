@@ -149,8 +149,15 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def _as_links(ids: np.ndarray, forest: Forest) -> pa.Table:
-    links = np.array(forest.links, np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+    """One link from each linked row to the smallest id of its group.
+
+    A group that many bands find thus gives the same links each time, which count once.
+    """
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, forest.group, ids)
+    least = least[forest.group]
+    linked = ids != least
+    return pa.table({"a": least[linked], "b": ids[linked]})
 
 
 def near_duplicates(

@@ -12,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from airledger.llm import cells, exact_dedup, language_model, near_dedup, packing, sharding
+from airledger.llm.cells import Forest
 from airledger.llm.common import connected_components
 from airledger.llm.exact_dedup import exact_duplicates
 from airledger.llm.language_model import score_documents
 from airledger.llm.mixing import mix_documents, repeat_documents, route, source_targets
-from airledger.llm.near_dedup import near_duplicates
+from airledger.llm.near_dedup import _as_links, near_duplicates
 from airledger.llm.packing import balance, fill, pack_documents
 from airledger.llm.quality import fit_quality, score_quality
 from airledger.llm.sharding import shard_documents
@@ -24,6 +25,7 @@ from airledger.llm.token_files import EliasFano, read_token_files, write_token_f
 from airledger.llm.tokens import encoder, tokenizer_definition
 from airledger.llm.tool_calls import link_tool_calls
 from airledger.llm.vector_dedup import near_duplicate_vectors
+from airledger.session import staged_paths
 
 SCHEMA = "doc_id long, text string, source string, _row int, id string, size string, key string"
 
@@ -165,6 +167,23 @@ def test_many_near_copies_become_one_group(spark):
     assert len(found) == 11
 
 
+def test_finished_components_take_no_further_round(spark):
+    links = spark.createDataFrame([(1, k) for k in range(2, 50)], "a long, b long")
+    before = len(staged_paths())
+    assert {r.component_id for r in connected_components(links, "a", "b").collect()} == {1}
+    assert len(staged_paths()) == before + 1
+
+
+def test_a_group_found_in_any_order_gives_the_same_links():
+    found = []
+    for ids in ([5, 3, 9, 7, 4], [9, 4, 7, 5, 3]):
+        forest = Forest(5)
+        forest.link(np.array([0, 1, 2]), np.array([1, 2, 3]))
+        forest.link(np.array([3]), np.array([4]))
+        found.append(sorted(zip(*_as_links(np.array(ids), forest).to_pydict().values(), strict=True)))
+    assert found[0] == found[1] == [(3, 4), (3, 5), (3, 7), (3, 9)]
+
+
 def test_connected_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
